@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import cohort as C
 from ..sources.warehouse import Warehouse, read_warehouse
-from . import tables
+from . import reports, tables
 from .catalog import DEFAULT_REGISTRY, Catalog
 
 DEFAULT_START = "2023-01-01"
@@ -127,3 +127,97 @@ def billing_procedures(spark: SparkSession, location: str, start=DEFAULT_START,
     """Billed procedures of the study cohort."""
     cohort, facts = _cohort_and_facts(spark, location, start, end, registry)
     return tables.billing_procedures(cohort, facts)
+
+
+# -- reports over the study tables -------------------------------------------------------------------
+
+
+def _report(build_table, summarize, doc: str, name: str):
+    def job(spark: SparkSession, location: str, start=DEFAULT_START, end=DEFAULT_END, registry=DEFAULT_REGISTRY) -> DataFrame:
+        cohort, facts = _cohort_and_facts(spark, location, start, end, registry)
+        return summarize(build_table(cohort, facts, Catalog(registry)))
+
+    job.__name__ = name
+    job.__doc__ = doc
+    return job
+
+
+def _block(*blocks: str):
+    return lambda cohort, facts, catalog: tables.encounter_table(cohort, facts, list(blocks), catalog)
+
+
+department_stay_durations = _report(
+    lambda c, f, cat: tables.department_stays(c, f),
+    reports.department_stay_durations,
+    "Length and intensive-care share of department stays of billed study cases, per department.",
+    "department_stay_durations",
+)
+time_to_physician = _report(
+    _block("demographics", "presentation", "course"),
+    reports.time_to_physician,
+    "Minutes from admission to first physician contact per triage system and level.",
+    "time_to_physician",
+)
+disposition_counts = _report(
+    _block("course"), reports.disposition_counts, "Study cases per disposition label.", "disposition_counts"
+)
+test_utilization = _report(
+    _block("diagnostics"),
+    reports.test_utilization,
+    "How often each diagnostic test was done, not done or not documented in the study cohort.",
+    "test_utilization",
+)
+pathogen_prevalence = _report(
+    _block("infection_control"),
+    reports.pathogen_prevalence,
+    "Isolation and resistant-pathogen statuses of the study cohort.",
+    "pathogen_prevalence",
+)
+icu_ventilation_summary = _report(
+    lambda c, f, cat: tables.billing_cases(c, f, cat),
+    reports.icu_ventilation_summary,
+    "Intensive-care days and ventilation hours of billed study cases per admission month.",
+    "icu_ventilation_summary",
+)
+gcs_mismatch = _report(
+    _block("neurology"),
+    reports.gcs_mismatch,
+    "Study cases whose coma-scale total disagrees with the sum of its items.",
+    "gcs_mismatch",
+)
+cohort_patients = _report(
+    lambda c, f, cat: c, reports.cohort_patients, "One row per study-cohort patient.", "cohort_patients"
+)
+age_band_counts = _report(
+    _block("demographics"), reports.age_band_counts, "Age-band and sex distribution of the study cohort.", "age_band_counts"
+)
+vital_sign_summary = _report(
+    _block("vitals"), reports.vital_sign_summary, "Summary statistics of each vital sign in the study cohort.", "vital_sign_summary"
+)
+triage_distribution = _report(
+    _block("presentation"), reports.triage_distribution, "Distribution of triage system and level.", "triage_distribution"
+)
+complaint_distribution = _report(
+    _block("presentation"),
+    reports.complaint_distribution,
+    "Frequency of presenting-complaint codes in the study cohort.",
+    "complaint_distribution",
+)
+diagnosis_frequency = _report(
+    lambda c, f, cat: tables.emergency_diagnoses(c, f, cat),
+    reports.diagnosis_frequency,
+    "The twenty most frequent emergency diagnoses of the study cohort.",
+    "diagnosis_frequency",
+)
+billing_diagnosis_frequency = _report(
+    lambda c, f, cat: tables.billing_diagnoses(c, f),
+    reports.billing_diagnosis_frequency,
+    "The twenty most frequent billing diagnoses of the study cohort.",
+    "billing_diagnosis_frequency",
+)
+procedure_frequency = _report(
+    lambda c, f, cat: tables.billing_procedures(c, f),
+    reports.procedure_frequency,
+    "Frequency of billed procedure codes with first and last dates.",
+    "procedure_frequency",
+)
