@@ -17,7 +17,8 @@ from ..session import checkpoint_dir, scratch_path
 from ..sources.query import run_query as _run_query
 from ..sources.warehouse import load_warehouse as _load_warehouse
 from ..sources.warehouse import read_warehouse
-from . import fever, quality
+from ..streaming import curation
+from . import extract, fever, quality
 from .catalog import DEFAULT_REGISTRY
 from .study import DEFAULT_END, DEFAULT_START, criteria, study_cohort_for
 
@@ -186,3 +187,49 @@ def evaluate_fever_model(spark: SparkSession, location: str, path: str | None =
     model = _model(spark, location, path)
     split = fever.fever_split(read_warehouse(spark, location).facts)
     return fever.evaluate_scores(fever.score_rows(model, split.filter(split.part == "test")))
+
+
+# -- study extract -------------------------------------------------------------------------------
+
+DEFAULT_CUTOFF = "2025-03-01"
+
+
+def study_extract(
+    spark: SparkSession,
+    location: str,
+    start=DEFAULT_START,
+    end=DEFAULT_END,
+    features=None,
+    target: str | None = None,
+    registry=DEFAULT_REGISTRY,
+) -> DataFrame:
+    """Write the eight study tables of the window (default: a fresh folder below the checkpoint
+    folder) and return each table's row count."""
+    target = target or scratch_path(spark, "study-extract")
+    return extract.write_study_extract(spark, read_warehouse(spark, location), criteria(start, end, registry), target, features)
+
+
+def refresh_study_extract(
+    spark: SparkSession,
+    location: str,
+    start=DEFAULT_START,
+    end=DEFAULT_END,
+    cutoff=DEFAULT_CUTOFF,
+    features=None,
+    target: str | None = None,
+    registry=DEFAULT_REGISTRY,
+) -> DataFrame:
+    """Re-run the study extract over facts imported up to ``cutoff`` and publish it atomically."""
+    target = target or scratch_path(spark, "study-extract")
+    wh = read_warehouse(spark, location)
+    return extract.refresh_study_extract(spark, wh, criteria(start, end, registry), target, cutoff, features)
+
+
+# -- curated facts -------------------------------------------------------------------------------
+
+
+def curate_facts(spark: SparkSession, location: str, table: str | None = None, days_per_batch: int = 92) -> DataFrame:
+    """Merge the fact table import batch by import batch into a curated table (default: a fresh
+    folder below the checkpoint folder) and return the latest version of each fact identity."""
+    table = table or scratch_path(spark, "curated-facts")
+    return curation.curate_facts(spark, read_warehouse(spark, location).facts, table, days_per_batch)
