@@ -1,10 +1,10 @@
 -- cohort
 , d AS ({encounter_diagnostics}),
 long AS (
-    UNPIVOT INCLUDE NULLS (SELECT labor, bga, urinschnelltest, ekg, sonographie, echo, cct, ct, traumascan,
+    SELECT test, status FROM d
+    UNPIVOT INCLUDE NULLS (status FOR test IN (labor, bga, urinschnelltest, ekg, sonographie, echo, cct, ct, traumascan,
                     roengten_wirbelsaeule, roentgen_thorax, roentgen_becken, roentgen_extremitaet,
-                    roentgen_sonstiges, mrt FROM d)
-    ON COLUMNS(*) INTO NAME test VALUE status
+                    roentgen_sonstiges, mrt))
 )
 SELECT test,
        count(*) FILTER (WHERE status LIKE '% durchgefuehrt' AND status NOT LIKE '% nicht durchgefuehrt') AS n_done,
