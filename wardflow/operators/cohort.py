@@ -129,11 +129,15 @@ def billing_admissions(facts: DataFrame) -> DataFrame:
     )
 
 
-def cohort_base(wh: Warehouse, start: DateLike, end: DateLike) -> DataFrame:
+def cohort_base(wh: Warehouse, start: DateLike, end: DateLike, admissions: DataFrame | None = None) -> DataFrame:
     """Cases of the admission window: one row per fact (encounter, patient) pair with a visit in the
-    window and a known patient. An encounter with two patient numbers gives two rows."""
+    window and a known patient. An encounter with two patient numbers gives two rows.
+
+    ``admissions`` (encounter_num, p21_aufnahmedatum) may come from a per-encounter summary that
+    other steps share, so the facts are aggregated once."""
     cases = known_cases(wh, visits_in_window(wh.visits, start, end))
-    return cases.join(billing_admissions(wh.facts), "encounter_num", "left").select(
+    admissions = billing_admissions(wh.facts) if admissions is None else admissions
+    return cases.join(admissions, "encounter_num", "left").select(
         "encounter_num",
         "patient_num",
         age_in_years("birth_date", "admission_date").alias("age_in_years"),
@@ -203,17 +207,20 @@ def consent_exclusions_of(matches: DataFrame) -> DataFrame:
 
 
 def encounter_criteria_flags(facts: DataFrame, criteria: CohortCriteria) -> DataFrame:
-    """Per encounter, whether it has a diagnosis, a presenting complaint, and a listed code."""
+    """Per encounter: the latest billing admission date, and whether it has a diagnosis, a
+    presenting complaint and a listed code - one filtered scan and one aggregation."""
     concept, modifier, provider = fact_columns()
     diagnosis = _starts_with_any(criteria.diagnosis_prefixes) & (provider == EMERGENCY) & (modifier == ANCHOR)
     complaint = _starts_with_any(criteria.complaint_prefixes) & (modifier == ANCHOR)
     listed = (provider == EMERGENCY) & (
         (complaint & concept.isin(*criteria.listed_complaints)) | concept.isin(*criteria.listed_diagnoses)
     )
+    admission = billing_admission_selector()
     return (
-        facts.filter(diagnosis | complaint | listed)
+        facts.filter(diagnosis | complaint | listed | admission)
         .groupBy("encounter_num")
         .agg(
+            F.max(F.when(admission, F.col("start_date"))).alias("p21_aufnahmedatum"),
             F.bool_or(diagnosis).alias("has_diagnosis"),
             F.bool_or(complaint).alias("has_complaint"),
             F.bool_or(listed).alias("has_listed_code"),
@@ -227,7 +234,10 @@ STEP_FLAGS = ("in_window", "passes_consent", "passes_age", "passes_diagnosis", "
 def flag_cohort(wh: Warehouse, criteria: CohortCriteria, base: DataFrame | None = None) -> DataFrame:
     """Base rows with cumulative pass flags for each cohort step, in order:
     consent, age (NULL ages pass), diagnosis, complaint, code sets."""
-    base = cohort_base(wh, criteria.start, criteria.end) if base is None else base
+    flags = encounter_criteria_flags(wh.facts, criteria)
+    if base is None:
+        admissions = flags.select("encounter_num", "p21_aufnahmedatum")
+        base = cohort_base(wh, criteria.start, criteria.end, admissions)
     ids = case_identifiers(wh, base, criteria.registry)
     excluded = (
         consent_matches(ids, wh.consent, criteria)
@@ -235,8 +245,9 @@ def flag_cohort(wh: Warehouse, criteria: CohortCriteria, base: DataFrame | None
         .distinct()
         .withColumn("consent_excluded", F.lit(True))
     )
-    flags = encounter_criteria_flags(wh.facts, criteria)
-    rows = base.join(excluded, "encounter_num", "left").join(flags, "encounter_num", "left")
+    rows = base.join(excluded, "encounter_num", "left").join(
+        flags.drop("p21_aufnahmedatum"), "encounter_num", "left"
+    )
     age = F.col("age_in_years")
     age_ok = F.lit(True) if criteria.min_age is None else (age.isNull() | (age >= criteria.min_age))
     consent_ok = F.col("consent_excluded").isNull()

@@ -19,6 +19,7 @@ import datetime as dt
 import hashlib
 import json
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -127,6 +128,7 @@ def write_study_extract(
     target: str,
     features: Sequence[str] | None = None,
     tag: str = "",
+    max_concurrent_writes: int = 4,
 ) -> DataFrame:
     """Build and write the eight tables below ``target``; returns (table_name, row_count).
 
@@ -149,10 +151,14 @@ def write_study_extract(
         f"{staging}/cohort_facts",
     )
     built = build_tables(flagged, cohort_facts, features, catalog)
-    counts = []
-    for name in EXTRACT_TABLES:
-        written = _stage(spark, built[name], f"{run}/{name}")
-        counts.append((name, written.count()))
+
+    def write(name: str) -> tuple[str, int]:
+        return name, _stage(spark, built[name], f"{run}/{name}").count()
+
+    # The eight tables only read the two staged tables, so they are written as concurrent Spark
+    # jobs; the cluster's scheduler interleaves their tasks.
+    with ThreadPoolExecutor(max_workers=max_concurrent_writes) as pool:
+        counts = list(pool.map(write, EXTRACT_TABLES))
     files.write_text(spark, f"{run}/{COMPLETE}", json.dumps(dict(counts)))
     files.remove_own(spark, staging)
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
