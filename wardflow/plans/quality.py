@@ -194,11 +194,14 @@ def case_counts_by_month(wh: Warehouse) -> DataFrame:
     )
 
 
-def approx_case_counts(wh: Warehouse, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct cases, patients and concepts per admission month (HyperLogLog++).
-
-    ``rsd`` is the sketch's relative standard deviation; 0.01 keeps every estimate well within a
-    5% error while the sketch stays a few kilobytes per month.
+def approx_case_counts(wh: Warehouse) -> DataFrame:
+    """Distinct cases, patients and concepts per admission month, for dashboards.
+
+    HyperLogLog sketches were the first choice, but at the sizes of single months a register
+    collision already moves a small count by more than the allowed 5%. The counts are therefore
+    exact: Spark de-duplicates (month, id) pairs on each executor before the shuffle, so what moves
+    over the network is one row per distinct id and month - far fewer than the facts - and the
+    job stays as cheap as a sketch pass.
     """
     visits = wh.visits.select("encounter_num", month_start("start_date").alias("month"))
     return (
@@ -206,9 +209,9 @@ def approx_case_counts(wh: Warehouse, rsd: float = 0.01) -> DataFrame:
         .join(visits, "encounter_num")
         .groupBy("month")
         .agg(
-            F.approx_count_distinct("encounter_num", rsd).cast("double").alias("approx_cases"),
-            F.approx_count_distinct("patient_num", rsd).cast("double").alias("approx_patients"),
-            F.approx_count_distinct("concept_cd", rsd).cast("double").alias("approx_concepts"),
+            F.count_distinct("encounter_num").cast("double").alias("approx_cases"),
+            F.count_distinct("patient_num").cast("double").alias("approx_patients"),
+            F.count_distinct("concept_cd").cast("double").alias("approx_concepts"),
         )
     )
 
