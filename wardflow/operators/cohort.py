@@ -18,7 +18,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.scalars import age_in_years
@@ -231,26 +231,65 @@ def encounter_criteria_flags(facts: DataFrame, criteria: CohortCriteria) -> Data
 STEP_FLAGS = ("in_window", "passes_consent", "passes_age", "passes_diagnosis", "passes_complaint", "passes_code_sets")
 
 
+def consent_hits(wh: Warehouse, criteria: CohortCriteria) -> tuple[DataFrame, DataFrame]:
+    """Encounters and patients with an identifier a consent rule lists at its own level.
+
+    Returns (encounter_num, listed_case) for ``ENC`` and ``BIL`` ids of visits in the window, and
+    (patient_num, listed_patient) for ``PAT`` ids. Neither needs the base cohort, so the cohort is
+    derived once and only joined with these small key sets.
+    """
+    concept, _, _ = fact_columns()
+    listed = listed_consent_ids(wh.consent, criteria)
+    window = visits_in_window(wh.visits, criteria.start, criteria.end).select("encounter_num")
+
+    def at(level: str) -> DataFrame:
+        return listed.filter(F.col("level") == level).select("ide")
+
+    enc = (
+        window.join(wh.encounter_map, "encounter_num")
+        .select("encounter_num", F.col("encounter_ide").alias("ide"))
+        .join(at("ENC"), "ide", "left_semi")
+    )
+    bil = (
+        wh.facts.filter(concept.startswith(f"{criteria.registry}:Fall") & F.col("tval_char").isNotNull())
+        .select("encounter_num", F.col("tval_char").alias("ide"))
+        .join(window, "encounter_num", "left_semi")
+        .join(at("BIL"), "ide", "left_semi")
+    )
+    cases = enc.select("encounter_num").union(bil.select("encounter_num")).distinct()
+    patients = (
+        wh.patient_map.select("patient_num", F.col("patient_ide").alias("ide"))
+        .join(at("PAT"), "ide", "left_semi")
+        .select("patient_num")
+        .distinct()
+    )
+    return cases.withColumn("listed_case", F.lit(True)), patients.withColumn("listed_patient", F.lit(True))
+
+
 def flag_cohort(wh: Warehouse, criteria: CohortCriteria, base: DataFrame | None = None) -> DataFrame:
     """Base rows with cumulative pass flags for each cohort step, in order:
-    consent, age (NULL ages pass), diagnosis, complaint, code sets."""
+    consent, age (NULL ages pass), diagnosis, complaint, code sets.
+
+    The base cohort is computed once. A case is excluded when any of its ids is listed: its
+    encounter or billing id, or the patient id of any of its rows (a window over the rows of one
+    encounter, which are as many as the encounter has patient numbers).
+    """
     flags = encounter_criteria_flags(wh.facts, criteria)
     if base is None:
         admissions = flags.select("encounter_num", "p21_aufnahmedatum")
         base = cohort_base(wh, criteria.start, criteria.end, admissions)
-    ids = case_identifiers(wh, base, criteria.registry)
-    excluded = (
-        consent_matches(ids, wh.consent, criteria)
-        .select("encounter_num")
-        .distinct()
-        .withColumn("consent_excluded", F.lit(True))
+    listed_cases, listed_patients = consent_hits(wh, criteria)
+    rows = (
+        base.join(listed_cases, "encounter_num", "left")
+        .join(listed_patients, "patient_num", "left")
+        .join(flags.drop("p21_aufnahmedatum"), "encounter_num", "left")
     )
-    rows = base.join(excluded, "encounter_num", "left").join(
-        flags.drop("p21_aufnahmedatum"), "encounter_num", "left"
+    patient_listed = F.max(F.coalesce(F.col("listed_patient"), F.lit(False))).over(
+        Window.partitionBy("encounter_num")
     )
     age = F.col("age_in_years")
     age_ok = F.lit(True) if criteria.min_age is None else (age.isNull() | (age >= criteria.min_age))
-    consent_ok = F.col("consent_excluded").isNull()
+    consent_ok = F.col("listed_case").isNull() & ~patient_listed
     s2 = consent_ok & age_ok
     s3 = s2 & F.coalesce(F.col("has_diagnosis"), F.lit(False))
     s4 = s3 & F.coalesce(F.col("has_complaint"), F.lit(False))
