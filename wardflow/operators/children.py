@@ -3,7 +3,9 @@
 An *anchor* is a fact with modifier ``@``; its *siblings* share the encounter, the
 ``instance_num`` and (optionally) the code suffix. Sibling attributes are reduced to one winner per
 instance key with :func:`wardflow.operators.pivot.pivot_facts` and left-joined to the anchors, so
-the fact subset is aggregated with map-side combine instead of being joined row by row.
+the fact subset is aggregated with map-side combine instead of being joined row by row. Sibling
+facts are reduced before they meet the cohort; only anchor rows are joined raw, as an inner join
+that adaptive execution may split when one encounter is heavily skewed.
 """
 
 from __future__ import annotations

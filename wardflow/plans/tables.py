@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.scalars import age_band, code_suffix, generalize_postcode
-from ..operators.children import attach_siblings, expand_anchors, facts_of_cohort
-from ..operators.pivot import Attribute, any_of, pivot_facts
+from ..operators.children import attach_siblings, cohort_encounters, expand_anchors
+from ..operators.pivot import Attribute, pivot_facts
 from .catalog import ANCHOR, BILLING, EMERGENCY, ENCOUNTER_BLOCKS, Catalog, encounter_attributes, fact_columns
 
 
@@ -39,10 +39,13 @@ def encounter_table(
     blocks: Sequence[str] | None = None,
     catalog: Catalog = Catalog(),
 ) -> DataFrame:
-    """Wide encounter table: one row per distinct (encounter_num, patient_num) of the cohort.
+    """Wide encounter table: one row per cohort row, i.e. per distinct (encounter_num, patient_num).
 
     Facts match on ``encounter_num`` alone. All attributes of the chosen ``blocks`` (default all)
-    are pivoted in one scan of the cohort's facts and one aggregation on ``encounter_num``.
+    are pivoted in one filtered fact scan and one aggregation on ``encounter_num``, and only then
+    joined to the cohort: aggregating before the join lets every executor combine its facts per
+    encounter first, so an encounter holding a large share of the facts never reaches one task
+    as raw rows (a semi join first would shuffle the raw facts by encounter).
     """
     chosen = tuple(ENCOUNTER_BLOCKS if blocks is None else [b for b in ENCOUNTER_BLOCKS if b in set(blocks)])
     attributes = encounter_attributes(catalog, chosen)
@@ -52,10 +55,9 @@ def encounter_table(
         F.col("admission_date").alias("aufnahme_ts"),
         F.col("discharge_date").alias("entlassung_ts"),
         age_band("age_in_years").alias("altersgruppe"),
-    ).distinct()
+    )
     if attributes:
-        selector = any_of([a.when for a in attributes])
-        wide = pivot_facts(facts_of_cohort(facts, cohort, selector), ["encounter_num"], attributes, prefilter=False)
+        wide = pivot_facts(facts, ["encounter_num"], attributes)
         rows = rows.join(wide, "encounter_num", "left")
     if "demographics" in chosen:
         rows = rows.withColumn("plz_kurz", generalize_postcode("plz"))
@@ -78,7 +80,7 @@ def emergency_diagnoses(cohort: DataFrame, facts: DataFrame, catalog: Catalog =
     """
     concept, modifier, provider = fact_columns()
     diag = catalog.code("DIAG:")
-    family = facts_of_cohort(facts, cohort, concept.startswith("ICD10GM:") & (provider == EMERGENCY))
+    family = facts.filter(concept.startswith("ICD10GM:") & (provider == EMERGENCY))
     leading = modifier == catalog.code("DIAG:F")
     other = modifier.startswith(diag) & ~leading
     return (
@@ -89,6 +91,7 @@ def emergency_diagnoses(cohort: DataFrame, facts: DataFrame, catalog: Catalog =
             F.max(F.when(other, code_suffix(modifier, len(diag) + 1))).alias("diagnose_zusatz"),
         )
         .filter(F.col("is_anchor"))
+        .join(cohort_encounters(cohort), "encounter_num", "left_semi")
         .select("encounter_num", "icd_code", "diagnose_fuehrend", "diagnose_zusatz")
     )
 
@@ -100,7 +103,7 @@ def billing_diagnoses(cohort: DataFrame, facts: DataFrame) -> DataFrame:
     concept, modifier, provider = fact_columns()
     start = F.col("start_date")
     value_rank = (start,)
-    family = facts_of_cohort(facts, cohort, concept.startswith("ICD10GM:") & (provider == BILLING))
+    family = facts.filter(concept.startswith("ICD10GM:") & (provider == BILLING))
     code = code_suffix(concept, 9)
     rows = expand_anchors(family, cohort, modifier == ANCHOR, [code.alias("icd_code")])
     text = F.col("tval_char")
@@ -133,7 +136,7 @@ def department_stays(cohort: DataFrame, facts: DataFrame) -> DataFrame:
     concept, modifier, provider = fact_columns()
     start = F.col("start_date")
     value_rank = (start,)
-    family = facts_of_cohort(facts, cohort, concept.startswith("P21:DEP") & (provider == BILLING))
+    family = facts.filter(concept.startswith("P21:DEP") & (provider == BILLING))
     rows = expand_anchors(family, cohort, modifier == ANCHOR, [F.col("tval_char").alias("fab_fachabteilung")])
     everything = F.lit(True)
     attrs = [
@@ -158,7 +161,7 @@ def billing_procedures(cohort: DataFrame, facts: DataFrame) -> DataFrame:
     concept, modifier, provider = fact_columns()
     start = F.col("start_date")
     value_rank = (start,)
-    family = facts_of_cohort(facts, cohort, concept.startswith("OPS") & (provider == BILLING))
+    family = facts.filter(concept.startswith("OPS") & (provider == BILLING))
     code = code_suffix(concept, 5)
     rows = expand_anchors(family, cohort, modifier == ANCHOR, [code.alias("ops_code")])
     instance_attrs = [
@@ -176,9 +179,8 @@ def billing_cases(cohort: DataFrame, facts: DataFrame, catalog: Catalog = Catalo
     birth year, sex, postcode, admission, merge, intensive care, discharge, ventilation and
     pre-/post-inpatient treatment data from its ``P21`` facts."""
     attributes = catalog.billing_case()
-    selector = any_of([a.when for a in attributes])
-    wide = pivot_facts(facts_of_cohort(facts, cohort, selector), ["encounter_num"], attributes, prefilter=False)
-    encounters = cohort.select("encounter_num").distinct()
+    wide = pivot_facts(facts, ["encounter_num"], attributes)
+    encounters = cohort_encounters(cohort)
     return (
         encounters.join(wide, "encounter_num", "inner")
         .filter(F.col("aufnahmedatum").isNotNull())
