@@ -45,9 +45,13 @@ def any_of(predicates: Sequence[Column]) -> Column:
 
 def winner(attr: Attribute) -> Column:
     """Aggregate expression for one attribute: the greatest struct of (rank..., value)."""
-    parts = [c.alias(f"r{i}") for i, c in enumerate(attr.rank)]
-    parts.append(attr.value.alias("v"))
-    return F.max(F.when(attr.when, F.struct(*parts))).alias(attr.name)
+    cached = attr.__dict__.get("_winner")
+    if cached is None:
+        parts = [c.alias(f"r{i}") for i, c in enumerate(attr.rank)]
+        parts.append(attr.value.alias("v"))
+        cached = F.max(F.when(attr.when, F.struct(*parts))).alias(attr.name)
+        object.__setattr__(attr, "_winner", cached)
+    return cached
 
 
 def pivot_facts(
@@ -64,7 +68,16 @@ def pivot_facts(
     if prefilter:
         facts = facts.filter(any_of([a.when for a in attributes]))
     agg = facts.groupBy(*keys).agg(*[winner(a) for a in attributes])
-    return agg.select(*keys, *[F.col(a.name).getField("v").alias(a.name) for a in attributes])
+    return agg.select(*keys, *[unwrap(a) for a in attributes])
+
+
+def unwrap(attr: Attribute) -> Column:
+    """The winning value out of the aggregated struct, under the attribute's name."""
+    cached = attr.__dict__.get("_unwrap")
+    if cached is None:
+        cached = F.col(attr.name).getField("v").alias(attr.name)
+        object.__setattr__(attr, "_unwrap", cached)
+    return cached
 
 
 def attach_attributes(

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -341,6 +342,12 @@ class Catalog:
     # -- billed cases ----------------------------------------------------------------------------
 
     def billing_case(self) -> list[Attribute]:
+        key = (self, "billing_case", id(SparkContext._active_spark_context))
+        if key not in _ATTRIBUTE_CACHE:
+            _ATTRIBUTE_CACHE[key] = self._billing_case()
+        return _ATTRIBUTE_CACHE[key]
+
+    def _billing_case(self) -> list[Attribute]:
         concept, modifier, provider = fact_columns()
         billed = provider == BILLING
         start = F.col("start_date")
@@ -383,10 +390,19 @@ class Catalog:
         return concept.startswith(self.code("Fall"))
 
 
+# Built attribute lists per (catalog, blocks, Spark context). Building the column expressions is
+# thousands of calls into the JVM, which cost seconds on the driver for every job; the
+# expressions are immutable, so jobs of one application share them.
+_ATTRIBUTE_CACHE: dict[tuple, list[Attribute]] = {}
+
+
 def encounter_attributes(catalog: Catalog, blocks: tuple[str, ...] | list[str] | None = None) -> list[Attribute]:
     """Attributes of the chosen encounter blocks (all when ``blocks`` is None), in table order."""
     chosen = ENCOUNTER_BLOCKS if blocks is None else tuple(b for b in ENCOUNTER_BLOCKS if b in set(blocks))
     unknown = set(blocks or ()) - set(ENCOUNTER_BLOCKS)
     if unknown:
         raise ValueError(f"unknown encounter blocks {sorted(unknown)}; choose from {ENCOUNTER_BLOCKS}")
-    return [a for b in chosen for a in catalog.block(b)]
+    key = (catalog, chosen, id(SparkContext._active_spark_context))
+    if key not in _ATTRIBUTE_CACHE:
+        _ATTRIBUTE_CACHE[key] = [a for b in chosen for a in catalog.block(b)]
+    return _ATTRIBUTE_CACHE[key]

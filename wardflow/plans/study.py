@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import cohort as C
+from ..session import stage_table
 from ..sources.warehouse import Warehouse, read_warehouse
 from . import reports, tables
 from .catalog import DEFAULT_REGISTRY, Catalog
@@ -63,8 +64,15 @@ def attrition_funnel(spark: SparkSession, location: str, start=DEFAULT_START, en
 
 
 def _cohort_and_facts(spark: SparkSession, location: str, start, end, registry) -> tuple[DataFrame, DataFrame]:
+    """The study cohort, written once below the session's checkpoint folder, and the facts.
+
+    The cohort feeds every study table; writing it once cuts its lineage, so a lost executor
+    recomputes from the checkpoint and the table's plan is optimised over a plain scan instead of
+    the whole cohort derivation (which, combined with a 68-column pivot, took the optimiser
+    seconds).
+    """
     wh = read_warehouse(spark, location)
-    return study_cohort_for(wh, criteria(start, end, registry)), wh.facts
+    return stage_table(spark, study_cohort_for(wh, criteria(start, end, registry)), "study-cohort"), wh.facts
 
 
 def encounter_table(

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -68,3 +68,14 @@ def checkpoint_dir(spark: SparkSession, default: str | None = None) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, run-unique path below the shared checkpoint folder."""
     return f"{checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stage_table(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to a fresh folder below the checkpoint folder and read it back.
+
+    Cuts the lineage (a lost executor recomputes from the written table) in one job, where
+    ``DataFrame.checkpoint()`` would compute the rows twice without a cache.
+    """
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
