@@ -103,10 +103,10 @@ def build_pipeline(
     features: Sequence[str] = FEATURES,
     label: str = LABEL,
     seed: int = 42,
-    max_iter: int = 20,
+    max_iter: int = 10,
     max_depth: int = 3,
     max_bins: int = 1024,
-    step_size: float = 0.3,
+    step_size: float = 0.5,
 ) -> Pipeline:
     """Cast features to double, impute missing values by the training mean, assemble, boost.
 
