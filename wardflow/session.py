@@ -75,7 +75,12 @@ def stage_table(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
 
     Cuts the lineage (a lost executor recomputes from the written table) in one job, where
     ``DataFrame.checkpoint()`` would compute the rows twice without a cache.
+
+    Without a configured checkpoint folder the rows stay lazy: a machine-local fallback would
+    break on a cluster, and the result is the same.
     """
+    if not (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()):
+        return df
     path = scratch_path(spark, name)
     df.write.parquet(path)
     return spark.read.parquet(path)
