@@ -296,7 +296,7 @@ def without_repeated(docs: DataFrame, length: int = 200) -> DataFrame:
     """``docs`` with repeated passages cut out of ``text`` and ``n_chars`` set anew; texts that had nothing
     else go. Characters that a cut splits are dropped."""
     cut = cut_repeated(docs, length)
-    text = F.when(F.col("_spans") == 0, F.col("text")).otherwise(F.regexp_replace(F.decode("_kept", F.lit("UTF-8")), "�", ""))
+    text = F.when(F.col("_spans") == 0, F.col("text")).otherwise(F.regexp_replace(F.make_valid_utf8(F.col("_kept").cast("string")), "�", ""))
     kept = cut.where((F.col("_spans") == 0) | (F.length("_kept") > 0)).withColumn("text", text)
     return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
