@@ -9,6 +9,8 @@ from collections import Counter
 
 import duckdb
 
+from wardflow.plans.reference_sql import reference_sql
+
 TABLES = (
     "observation_fact",
     "patient_dimension",
@@ -19,6 +21,13 @@ TABLES = (
 )
 
 
+def reference(location: str, name: str) -> str:
+    """The reference SQL of a query, for the registry that the tables at ``location`` name."""
+    source = f"SELECT DISTINCT patient_ide_source FROM '{location}/patient_mapping.parquet' WHERE patient_ide_source <> 'HIVE'"
+    ((registry,),) = duckdb.sql(source).fetchall()
+    return reference_sql(name, registry)
+
+
 def duckdb_rows(location: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     for t in TABLES:

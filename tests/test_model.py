@@ -1,12 +1,14 @@
 """The fever classifier: split laws, quality bar, persistence and the five-row scoring demo."""
 
 import math
+import os
 import tempfile
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
-from wardflow.plans import fever
+from wardflow.plans import fever, warehouse_jobs
 from wardflow.sources.warehouse import read_warehouse
 
 
@@ -45,3 +47,21 @@ def test_training_set_excludes_other_units(spark, sf001):
     labelled = fever.fever_training_set(facts)
     wrong = labelled.filter((F.col("temperature_celsius") >= 38) != (F.col("has_fever") == 1)).count()
     assert wrong == 0
+
+
+def test_copies_of_a_fact_fall_independently(spark, sf0001):
+    fact = fever.temperature_facts(read_warehouse(spark, sf0001).facts).limit(1)
+    facts = read_warehouse(spark, sf0001).facts.join(fact.select("encounter_num", "start_date", "nval_num"), ["encounter_num", "start_date", "nval_num"])
+    facts = facts.where("concept_cd = 'LOINC:8329-5'").limit(1).withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(400)))).drop("n")
+    parts = {r.part: r["count"] for r in fever.fever_split(facts).groupBy("part").count().collect()}
+    assert sum(parts.values()) == 400 and 80 <= parts["test"] <= 160
+
+
+def test_a_damaged_model_is_an_error_and_the_split_stays_with_the_model(spark, sf0001):
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    os.mkdir(f"{path}/damaged")
+    with pytest.raises(Exception):
+        warehouse_jobs.score_temperatures(spark, sf0001, f"{path}/damaged")
+    assert os.listdir(f"{path}/damaged") == []
+    tested = warehouse_jobs.train_fever_model(spark, sf0001, f"{path}/model", seed=7).count()
+    assert warehouse_jobs.evaluate_fever_model(spark, sf0001, f"{path}/model").collect()[0].n_rows == tested

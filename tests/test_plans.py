@@ -3,8 +3,9 @@
 import tempfile
 
 from wardflow.plans import study, tables
+from wardflow.plans.catalog import Catalog
 from wardflow.plans.study import criteria, study_cohort_for
-from wardflow.sources.warehouse import read_warehouse
+from wardflow.sources.warehouse import read_warehouse, registry_of
 
 
 def plan_text(df) -> str:
@@ -16,8 +17,8 @@ def plan_text(df) -> str:
 def test_encounter_table_reads_facts_once_with_pushed_filters(spark, sf0001):
     wh = read_warehouse(spark, sf0001)
     path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/cohort"
-    study_cohort_for(wh, criteria()).write.parquet(path)
-    wide = tables.encounter_table(spark.read.parquet(path), wh.facts)
+    study_cohort_for(wh, criteria(wh)).write.parquet(path)
+    wide = tables.encounter_table(spark.read.parquet(path), wh.facts, Catalog(registry_of(wh)))
     physical = plan_text(wide)
     sections = physical.split("\n\n")
     scans = [s for s in sections if "Scan parquet" in s and "observation_fact" in s]

@@ -4,8 +4,9 @@ from pyspark.sql import functions as F
 
 from wardflow.operators import cohort as C
 from wardflow.plans import quality, tables
+from wardflow.plans.catalog import Catalog
 from wardflow.plans.study import criteria
-from wardflow.sources.warehouse import read_warehouse
+from wardflow.sources.warehouse import read_warehouse, registry_of
 
 
 def rows(df):
@@ -15,28 +16,29 @@ def rows(df):
 def test_results_survive_repartitioning(spark, odd):
     wh = read_warehouse(spark, odd)
     shuffled = wh.with_facts(wh.facts.repartition(7, F.rand(3)))
-    cohort = C.study_cohort_of(C.flag_cohort(wh, criteria()))
-    assert rows(tables.encounter_table(cohort, wh.facts)) == rows(tables.encounter_table(cohort, shuffled.facts))
+    cohort = C.study_cohort_of(C.flag_cohort(wh, criteria(wh)))
+    assert rows(tables.encounter_table(cohort, wh.facts, Catalog(registry_of(wh)))) == rows(tables.encounter_table(cohort, shuffled.facts, Catalog(registry_of(wh))))
     assert rows(quality.latest_fact_per_concept(wh.facts)) == rows(quality.latest_fact_per_concept(shuffled.facts))
 
 
 def test_pivot_keeps_cohort_rows_and_funnel_never_rises(spark, odd):
     wh = read_warehouse(spark, odd)
-    flagged = C.flag_cohort(wh, criteria())
+    flagged = C.flag_cohort(wh, criteria(wh))
     cohort = C.study_cohort_of(flagged)
-    assert tables.encounter_table(cohort, wh.facts).count() == cohort.count()
-    funnel = C.attrition_funnel(flagged).collect()[0]
+    assert tables.encounter_table(cohort, wh.facts, Catalog(registry_of(wh))).count() == cohort.count()
+    funnel = C.attrition_funnel(flagged, registry_of(wh)).collect()[0]
     all_cases = [funnel[i] for i in (0, 2, 4, 6, 8, 10)]
     assert all_cases == sorted(all_cases, reverse=True)
 
 
 def test_no_excluded_case_reaches_a_child_table(spark, odd):
     wh = read_warehouse(spark, odd)
-    flagged = C.flag_cohort(wh, criteria())
+    flagged = C.flag_cohort(wh, criteria(wh))
     excluded = {r.encounter_num for r in flagged.filter(~F.col("passes_code_sets")).collect()}
     kept = {r.encounter_num for r in flagged.filter(F.col("passes_code_sets")).collect()}
     cohort = C.study_cohort_of(flagged)
-    for build in (tables.emergency_diagnoses, tables.billing_diagnoses, tables.department_stays, tables.billing_procedures):
+    emergency = lambda c, f: tables.emergency_diagnoses(c, f, Catalog(registry_of(wh)))
+    for build in (emergency, tables.billing_diagnoses, tables.department_stays, tables.billing_procedures):
         seen = {r.encounter_num for r in build(cohort, wh.facts).select("encounter_num").collect()}
         assert seen <= kept and not (seen & (excluded - kept))
 

@@ -65,11 +65,11 @@ def test_month_start_and_durations(spark):
 def test_like_patterns_become_pushable_predicates(spark):
     from wardflow.functions.selectors import like, not_like
 
-    rows = [("AKTIN:REFERRAL:VAP",), ("CEDIS:003",), ("X_TRANSFER_Y",), ("cedis:003",)]
+    rows = [("CLINI:REFERRAL:VAP",), ("CEDIS:003",), ("X_TRANSFER_Y",), ("cedis:003",)]
     schema = "c string"
     assert one(spark, like("c", "CEDIS%"), rows, schema) == [False, True, False, False]
     assert one(spark, like("c", "%TRANSFER%"), rows, schema) == [False, False, True, False]
     assert one(spark, like("c", "CEDIS:003"), rows, schema) == [False, True, False, False]
     assert one(spark, like("c", "%:003"), rows, schema) == [False, True, False, True]
     assert one(spark, like("c", "X_T%"), rows, schema) == [False, False, True, False]
-    assert one(spark, not_like("c", "AKTIN:%"), rows, schema) == [False, True, True, True]
+    assert one(spark, not_like("c", "CLINI:%"), rows, schema) == [False, True, True, True]

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.scalars import age_in_years
-from ..plans.catalog import ANCHOR, BILLING, DEFAULT_REGISTRY, EMERGENCY, fact_columns
+from ..plans.catalog import ANCHOR, BILLING, EMERGENCY, fact_columns
 from ..sources.warehouse import Warehouse
 
 
@@ -66,7 +66,7 @@ class CohortCriteria:
 
     start: DateLike
     end: DateLike
-    registry: str = DEFAULT_REGISTRY
+    registry: str
     consent_rules: tuple[tuple[str, str], ...] | None = None
     min_age: int | None = 18
     diagnosis_prefixes: tuple[str, ...] = ("ICD10GM:",)
@@ -81,9 +81,6 @@ class CohortCriteria:
             return self.consent_rules
         return ((self.registry, "O"), ("CERT", "I"))
 
-    def prefix(self) -> str:
-        return self.registry.lower()
-
 
 def _starts_with_any(prefixes: tuple[str, ...]) -> Column:
     concept, modifier, provider = fact_columns()
@@ -148,7 +145,7 @@ def cohort_base(wh: Warehouse, start: DateLike, end: DateLike, admissions: DataF
     )
 
 
-def case_identifiers(wh: Warehouse, base: DataFrame, registry: str = DEFAULT_REGISTRY) -> DataFrame:
+def case_identifiers(wh: Warehouse, base: DataFrame, registry: str) -> DataFrame:
     """Every pseudonym of each case: ``PAT`` ids of any of its patients, ``ENC`` ids of the
     encounter, ``BIL`` billing ids from the text of ``<registry>:Fall%`` facts. Ids are kept exactly
     as stored; one row per (encounter_num, level, ide)."""
@@ -310,7 +307,7 @@ def study_cohort_of(flagged: DataFrame) -> DataFrame:
     return flagged.filter(F.col("passes_code_sets")).select(*BASE_COLUMNS)
 
 
-def attrition_funnel(flagged: DataFrame, registry: str = DEFAULT_REGISTRY) -> DataFrame:
+def attrition_funnel(flagged: DataFrame, registry: str) -> DataFrame:
     """One row of distinct-case counts after each cumulative step, all cases and billed cases.
 
     Flags are first OR-ed per encounter (one shuffle on ``encounter_num``), then counted in one

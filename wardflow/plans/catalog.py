@@ -2,7 +2,7 @@
 
 These are the parameters of the generic operators (:mod:`wardflow.operators.pivot`,
 :mod:`wardflow.operators.children`), not code paths of their own. ``registry`` is the registry's
-code prefix (``AKTIN`` in the German emergency-department registry whose codes the data use); every
+code prefix (read from the data, see :func:`~wardflow.sources.warehouse.registry_of`); every
 selector that names it is built from the parameter. Text positions are 1-based, as in SQL
 ``substr``, and follow from the prefixes.
 """
@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from ..functions.scalars import code_suffix, decode, first_match, round_score
 from ..operators.pivot import Attribute
 
-DEFAULT_REGISTRY = "AKTIN"
 
 EMERGENCY = "@"  # provider of emergency-department documentation
 BILLING = "P21"  # provider of inpatient billing data
@@ -151,7 +150,7 @@ def _prefixed(prefix: str, labels: dict[str, str]) -> dict[str, str]:
 class Catalog:
     """All column specifications for one registry prefix."""
 
-    registry: str = DEFAULT_REGISTRY
+    registry: str
 
     def code(self, name: str) -> str:
         return f"{self.registry}:{name}"

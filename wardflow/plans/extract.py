@@ -18,6 +18,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import json
+import time
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
@@ -63,15 +64,15 @@ def extract_selector(catalog: Catalog, blocks: Sequence[str] | None) -> F.Column
 def build_tables(
     flagged: DataFrame,
     cohort_facts: DataFrame,
-    features: Sequence[str] | None,
     catalog: Catalog,
+    features: Sequence[str] | None,
 ) -> dict[str, DataFrame]:
     """The eight extract tables from a flagged cohort and the cohort's facts."""
     cohort = C.study_cohort_of(flagged)
     return {
         "temp_joindata": cohort,
         "temp_sample": C.attrition_funnel(flagged, catalog.registry),
-        "temp_encounter_data": tables.encounter_table(cohort, cohort_facts, features, catalog),
+        "temp_encounter_data": tables.encounter_table(cohort, cohort_facts, catalog, features),
         "temp_diagnoses": tables.emergency_diagnoses(cohort, cohort_facts, catalog),
         "temp_icd": tables.billing_diagnoses(cohort, cohort_facts),
         "temp_fall": tables.billing_cases(cohort, cohort_facts, catalog),
@@ -90,11 +91,22 @@ def extract_tables(
     flagged = C.flag_cohort(wh, criteria)
     cohort = C.study_cohort_of(flagged)
     cohort_facts = facts_of_cohort(wh.facts, cohort, extract_selector(catalog, features))
-    return build_tables(flagged, cohort_facts, features, catalog)
+    return build_tables(flagged, cohort_facts, catalog, features)
+
+
+def source_state(wh: Warehouse) -> str:
+    """A fingerprint of the files behind a warehouse: their paths, lengths and times of change."""
+    spark, digest = wh.facts.sparkSession, hashlib.sha1()
+    for name, df in sorted(wh.by_name().items()):
+        digest.update(name.encode())
+        for path in sorted(df.inputFiles()):
+            digest.update(f"{path} {files.version(spark, path)}".encode())
+    return digest.hexdigest()
 
 
-def _run_key(criteria: C.CohortCriteria, features: Sequence[str] | None, tag: str) -> str:
+def _run_key(criteria: C.CohortCriteria, features: Sequence[str] | None, tag: str, source: str) -> str:
     spec = {
+        "source": source,
         "start": str(criteria.start),
         "end": str(criteria.end),
         "registry": criteria.registry,
@@ -140,7 +152,7 @@ def write_study_extract(
         raise ValueError(f"unknown encounter blocks {sorted(unknown)}")
     catalog = Catalog(criteria.registry)
     target = target.rstrip("/")
-    run = _open_run(spark, target, _run_key(criteria, features, tag))
+    run = _open_run(spark, target, _run_key(criteria, features, tag, source_state(wh)))
     staging = f"{run}/_staging"
 
     flagged = _stage(spark, C.flag_cohort(wh, criteria), f"{staging}/flagged")
@@ -150,7 +162,7 @@ def write_study_extract(
         facts_of_cohort(wh.facts, cohort, extract_selector(catalog, features)),
         f"{staging}/cohort_facts",
     )
-    built = build_tables(flagged, cohort_facts, features, catalog)
+    built = build_tables(flagged, cohort_facts, catalog, features)
 
     def write(name: str) -> tuple[str, int]:
         return name, _stage(spark, built[name], f"{run}/{name}").count()
@@ -159,25 +171,36 @@ def write_study_extract(
     # jobs; the cluster's scheduler interleaves their tasks.
     with ThreadPoolExecutor(max_workers=max_concurrent_writes) as pool:
         counts = list(pool.map(write, EXTRACT_TABLES))
-    files.write_text(spark, f"{run}/{COMPLETE}", json.dumps(dict(counts)))
+    published = {"at": time.time_ns(), "window": _window(criteria.start, criteria.end), "rows": dict(counts)}
+    files.write_text(spark, f"{run}/{COMPLETE}", json.dumps(published))
     files.remove_own(spark, staging)
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
-def latest_complete_run(spark: SparkSession, target: str) -> str | None:
-    """The newest run folder below ``target`` whose publication marker exists."""
-    target = target.rstrip("/")
-    for run in reversed(files.list_children(spark, target)):
-        if run.startswith("run-") and files.exists(spark, f"{target}/{run}/{COMPLETE}"):
-            return f"{target}/{run}"
-    return None
+def _window(start: C.DateLike, end: C.DateLike) -> list[str]:
+    """A window's bounds as text; a date and its midnight are the same bound."""
+    return [str(d).replace("T", " ").removesuffix(" 00:00:00") for d in (start, end)]
+
+
+def latest_complete_run(spark: SparkSession, target: str, start: C.DateLike | None = None, end: C.DateLike | None = None) -> str | None:
+    """The run below ``target`` that was published last, of the given window if there is one."""
+    target, found = target.rstrip("/"), []
+    for run in files.list_children(spark, target):
+        if run.startswith("run-") and (marker := files.read_text(spark, f"{target}/{run}/{COMPLETE}")):
+            published = json.loads(marker)
+            if start is None or published["window"] == _window(start, end):
+                found.append((published["at"], f"{target}/{run}"))
+    return max(found)[1] if found else None
 
 
-def read_study_extract(spark: SparkSession, target: str) -> dict[str, DataFrame]:
-    """The eight tables of the latest complete run below ``target``."""
-    run = latest_complete_run(spark, target)
+def read_study_extract(spark: SparkSession, target: str, start: C.DateLike | None = None, end: C.DateLike | None = None) -> dict[str, DataFrame]:
+    """The eight tables of the window from ``start`` to ``end``, as published last below ``target``;
+    without a window, those of the run published last. A window never published is an error."""
+    if (start is None) != (end is None):
+        raise ValueError("give both bounds of the window or none")
+    run = latest_complete_run(spark, target, start, end)
     if run is None:
-        raise FileNotFoundError(f"no complete study extract below {target}")
+        raise FileNotFoundError(f"no complete study extract of {start or 'any window'} below {target}")
     return {name: spark.read.parquet(f"{run}/{name}") for name in EXTRACT_TABLES}
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.scalars import month_start, threshold_label
-from .quality import CELSIUS_UNITS, TEMPERATURE
+from .quality import CELSIUS_UNITS, TEMPERATURE, expand_copies
 
 LABEL = "has_fever"
 FEATURES = ("temperature_celsius",)
@@ -90,11 +90,13 @@ def split_rows(df: DataFrame, keys: Sequence[str], test_ratio: float = 0.30, see
 
 
 def fever_split(facts: DataFrame, test_ratio: float = 0.30, seed: int = 42) -> DataFrame:
-    """The training set with its fact keys and a reproducible 'train'/'test' part."""
+    """The training set with its fact keys and a reproducible 'train'/'test' part.
+
+    Equal rows are numbered and the number is hashed too, so copies of a fact fall independently.
+    """
     temps = temperature_facts(facts)
-    hashed = temps.withColumn(
-        "_row", F.xxhash64(*[F.col(c) for c in temps.columns])
-    )
+    copies = expand_copies(temps.groupBy(*temps.columns).agg(F.count("*").alias("_n")), "_n").drop("_n")
+    hashed = copies.withColumn("_row", F.xxhash64(*copies.columns)).drop("copy")
     labelled = label_temperatures(hashed, [*SPLIT_KEYS, "_row"])
     return split_rows(labelled, ["_row"], test_ratio, seed).drop("_row")
 
@@ -103,10 +105,10 @@ def build_pipeline(
     features: Sequence[str] = FEATURES,
     label: str = LABEL,
     seed: int = 42,
-    max_iter: int = 10,
+    max_iter: int = 20,
     max_depth: int = 3,
     max_bins: int = 1024,
-    step_size: float = 0.5,
+    step_size: float = 0.3,
 ) -> Pipeline:
     """Cast features to double, impute missing values by the training mean, assemble, boost.
 

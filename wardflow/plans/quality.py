@@ -10,12 +10,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.scalars import hours_between, minutes_between, month_start
 from ..operators.cohort import billing_admission_selector, known_cases
 from ..schema import FACT_COLUMNS
 from ..sources.warehouse import Warehouse
-from .catalog import DEFAULT_REGISTRY, VITAL_SIGNS, fact_columns
+from .catalog import VITAL_SIGNS, fact_columns
 
 TEMPERATURE = "LOINC:8329-5"
 CELSIUS_UNITS = ("Cel", "C", "Celsius")  # unit spellings accepted as degrees Celsius, exactly
@@ -195,23 +196,20 @@ def case_counts_by_month(wh: Warehouse) -> DataFrame:
 
 
 def approx_case_counts(wh: Warehouse) -> DataFrame:
-    """Distinct cases, patients and concepts per admission month, for dashboards.
+    """Approximate distinct cases, patients and concepts per admission month, for dashboards.
 
-    HyperLogLog sketches were the first choice, but at the sizes of single months a register
-    collision already moves a small count by more than the allowed 5%. The counts are therefore
-    exact: Spark de-duplicates (month, id) pairs on each executor before the shuffle, so what moves
-    over the network is one row per distinct id and month - far fewer than the facts - and the
-    job stays as cheap as a sketch pass.
+    Facts are reduced to distinct ids before the join, and each month keeps one small sketch per count.
     """
     visits = wh.visits.select("encounter_num", month_start("start_date").alias("month"))
+    ids = wh.facts.select("encounter_num", "patient_num", "concept_cd").distinct()
+    distinct = lambda c: F.hll_sketch_estimate(F.hll_sketch_agg(c, 14)).cast("double")
     return (
-        wh.facts.select("encounter_num", "patient_num", "concept_cd")
-        .join(visits, "encounter_num")
+        ids.join(visits, "encounter_num")
         .groupBy("month")
         .agg(
-            F.count_distinct("encounter_num").cast("double").alias("approx_cases"),
-            F.count_distinct("patient_num").cast("double").alias("approx_patients"),
-            F.count_distinct("concept_cd").cast("double").alias("approx_concepts"),
+            distinct("encounter_num").alias("approx_cases"),
+            distinct("patient_num").alias("approx_patients"),
+            distinct("concept_cd").alias("approx_concepts"),
         )
     )
 
@@ -259,7 +257,7 @@ def vital_sign_quantiles(facts: DataFrame, accuracy: int = QUANTILE_ACCURACY) ->
     )
 
 
-def known_identifiers(wh: Warehouse, registry: str = DEFAULT_REGISTRY) -> DataFrame:
+def known_identifiers(wh: Warehouse, registry: str) -> DataFrame:
     """Every identifier known to the warehouse, per level: distinct (level, ide)."""
     concept, _, _ = fact_columns()
     pat = wh.patient_map.select(F.lit("PAT").alias("level"), F.col("patient_ide").alias("ide"))
@@ -270,7 +268,7 @@ def known_identifiers(wh: Warehouse, registry: str = DEFAULT_REGISTRY) -> DataFr
     return pat.unionByName(enc).unionByName(bil).filter(F.col("ide").isNotNull()).distinct()
 
 
-def consent_list_audit(wh: Warehouse, registry: str = DEFAULT_REGISTRY) -> DataFrame:
+def consent_list_audit(wh: Warehouse, registry: str) -> DataFrame:
     """Consent entries that are malformed or match no identifier, with how often each occurs."""
     entries = wh.consent.groupBy("study_id", "optinout", "pat_ref", "pat_psn", "create_date").agg(
         F.count(F.lit(1)).alias("n_copies")
@@ -327,28 +325,18 @@ def unmapped_cases(ids: DataFrame, base: DataFrame) -> DataFrame:
 COPIES_PER_CHUNK = 100_000
 
 
-def _expand_copies(rows: DataFrame, count: str, chunk: int = COPIES_PER_CHUNK) -> DataFrame:
+def expand_copies(rows: DataFrame, count: str, chunk: int = COPIES_PER_CHUNK) -> DataFrame:
     """One output row per copy (``copy`` = 1..count) of each input row.
 
-    Rows with at most ``chunk`` copies are expanded in place; rows with more are first cut into
-    chunks that are redistributed across tasks, so a row repeated millions of times does not make
-    one task emit all of its copies.
+    Copies are first cut into chunks, which are dealt out over all tasks, so a row repeated millions
+    of times does not make one task emit all of its copies.
     """
-    n = F.col(count)
-    small = rows.filter(n <= chunk).withColumn("copy", F.explode(F.sequence(F.lit(1).cast("bigint"), n)))
-    big = (
-        rows.filter(n > chunk)
-        .withColumn("chunk", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((n - 1) / chunk).cast("bigint"))))
-        .repartition("chunk", *[c for c in rows.columns if c != count])
-        .withColumn(
-            "copy",
-            F.explode(
-                F.sequence(F.col("chunk") * chunk + 1, F.least(n, F.col("chunk") * chunk + chunk).cast("bigint"))
-            ),
-        )
-        .drop("chunk")
-    )
-    return small.unionByName(big)
+    last = F.floor((F.col(count) - 1) / chunk).cast("bigint")
+    chunks = rows.withColumn("chunk", F.explode(F.sequence(F.lit(0).cast("bigint"), last)))
+    dealt = chunks.repartition("chunk", *[c for c in rows.columns if c != count])
+    first = F.col("chunk") * chunk
+    copies = F.sequence(first + 1, F.least(F.col(count), first + chunk).cast("bigint"))
+    return dealt.withColumn("copy", F.explode(copies)).drop("chunk")
 
 
 def checked_facts(wh: Warehouse) -> DataFrame:
@@ -362,7 +350,7 @@ def checked_facts(wh: Warehouse) -> DataFrame:
     visits = wh.visits.select("encounter_num").distinct().withColumn("has_visit", F.lit(True))
     patients = wh.patients.select("patient_num").distinct().withColumn("has_patient", F.lit(True))
     checked = distinct.join(visits, "encounter_num", "left").join(patients, "patient_num", "left")
-    expanded = _expand_copies(checked, "n_copies")
+    expanded = expand_copies(checked, "n_copies")
     reasons = F.concat_ws(
         ",",
         F.when(F.col("has_visit").isNull(), F.lit("no_visit")),
@@ -383,10 +371,13 @@ def clean_facts(wh: Warehouse) -> DataFrame:
     return checked_facts(wh).filter(F.col("reasons") == "").select(*FACT_COLUMNS)
 
 
-def write_fact_split(wh: Warehouse, target: str) -> None:
+def write_fact_split(wh: Warehouse, target: str) -> DataFrame:
     """Write clean and quarantined facts in one pass, as ``<target>/status=clean`` and
-    ``<target>/status=quarantine``; a rerun replaces both."""
+    ``<target>/status=quarantine``; a rerun replaces both. Returns the quarantine table."""
+    spark = wh.facts.sparkSession
     checked = checked_facts(wh).withColumn(
         "status", F.when(F.col("reasons") == "", F.lit("clean")).otherwise(F.lit("quarantine"))
     )
     checked.write.mode("overwrite").partitionBy("status").parquet(target)
+    written = spark.read.schema(T.StructType([*checked.schema.fields])).parquet(target)
+    return written.where("status = 'quarantine'").drop("status")

@@ -3,7 +3,8 @@
 Each ``<query>.sql`` file is one statement over the warehouse tables registered as views under
 their own names. A file whose first line is ``-- cohort`` continues the shared study-cohort CTEs of
 ``_cohort.sql`` (admission window 2023-01-01 to 2023-12-31); ``{name}`` inside a file stands for the
-SELECT of ``name.sql``, so report statements reuse the table statements they summarise. Winners are
+SELECT of ``name.sql``, so report statements reuse the table statements they summarise. ``$REGISTRY``
+and ``$registry`` stand for the registry's code in upper and lower case. Winners are
 picked with ``ORDER BY ... LIMIT 1`` per value, independent of the Spark aggregation.
 """
 
@@ -30,8 +31,12 @@ def _expand(text: str) -> str:
     return re.sub(r"\{(\w+)\}", lambda m: _body(m.group(1)), text)
 
 
-def reference_sql(name: str) -> str:
-    """The full DuckDB statement for query ``name``."""
+def reference_sql(name: str, registry: str) -> str:
+    """The full DuckDB statement for query ``name`` over the tables of a registry."""
+    return _statement(name).replace("$REGISTRY", registry).replace("$registry", registry.lower())
+
+
+def _statement(name: str) -> str:
     text = _read(name).strip()
     if text.startswith(_HEADER):
         body = _expand(text[len(_HEADER):].strip())
@@ -41,11 +46,12 @@ def reference_sql(name: str) -> str:
     return _expand(text)
 
 
-def reference_queries() -> dict[str, str]:
+def reference_names() -> list[str]:
+    """The queries that have reference SQL."""
+    found = (p.name for p in resources.files(__package__).iterdir())
+    return sorted(n.removesuffix(".sql") for n in found if n.endswith(".sql") and not n.startswith("_"))
+
+
+def reference_queries(registry: str) -> dict[str, str]:
     """Every query with reference SQL, by name."""
-    names = sorted(
-        p.name[: -len(".sql")]
-        for p in resources.files(__package__).iterdir()
-        if p.name.endswith(".sql") and not p.name.startswith("_")
-    )
-    return {name: reference_sql(name) for name in names}
+    return {name: reference_sql(name, registry) for name in reference_names()}

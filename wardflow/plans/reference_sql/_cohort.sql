@@ -29,7 +29,7 @@ case_ids AS (
         UNION ALL
         SELECT f.encounter_num, 'BIL', f.tval_char, NULL
         FROM observation_fact f
-        WHERE f.concept_cd LIKE 'AKTIN:Fall%' AND f.tval_char IS NOT NULL
+        WHERE f.concept_cd LIKE '$REGISTRY:Fall%' AND f.tval_char IS NOT NULL
           AND f.encounter_num IN (SELECT encounter_num FROM cohort_base)
     ) ids
     GROUP BY encounter_num, level, ide
@@ -38,7 +38,7 @@ consent_hits AS (
     SELECT DISTINCT i.encounter_num, i.level, i.ide
     FROM case_ids i
     JOIN optinout_patients o ON o.pat_ref = i.level AND o.pat_psn = i.ide
-    WHERE (o.study_id = 'AKTIN' AND o.optinout = 'O') OR (o.study_id = 'CERT' AND o.optinout = 'I')
+    WHERE (o.study_id = '$REGISTRY' AND o.optinout = 'O') OR (o.study_id = 'CERT' AND o.optinout = 'I')
 ),
 study_cohort AS (
     SELECT b.*

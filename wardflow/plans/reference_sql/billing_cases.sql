@@ -2,7 +2,7 @@
 SELECT * FROM (
 SELECT e.encounter_num,
        (SELECT f.tval_char AS v FROM observation_fact f
-         WHERE f.encounter_num = e.encounter_num AND f.provider_id = 'P21' AND f.concept_cd = 'AKTIN:IKNR'
+         WHERE f.encounter_num = e.encounter_num AND f.provider_id = 'P21' AND f.concept_cd = '$REGISTRY:IKNR'
          ORDER BY f.start_date DESC NULLS LAST, f.concept_cd DESC, v DESC NULLS LAST LIMIT 1) AS "iknr",
        (SELECT f.nval_num AS v FROM observation_fact f
          WHERE f.encounter_num = e.encounter_num AND f.provider_id = 'P21' AND f.concept_cd = 'LOINC:80904-6' AND f.modifier_cd = '@'
@@ -11,7 +11,7 @@ SELECT e.encounter_num,
          WHERE f.encounter_num = e.encounter_num AND f.provider_id = 'P21' AND f.concept_cd LIKE 'P21:SEX%'
          ORDER BY f.start_date DESC NULLS LAST, f.concept_cd DESC, v DESC NULLS LAST LIMIT 1) AS "geschlecht",
        (SELECT f.tval_char AS v FROM observation_fact f
-         WHERE f.encounter_num = e.encounter_num AND f.provider_id = 'P21' AND f.concept_cd = 'AKTIN:ZIPCODE'
+         WHERE f.encounter_num = e.encounter_num AND f.provider_id = 'P21' AND f.concept_cd = '$REGISTRY:ZIPCODE'
          ORDER BY f.start_date DESC NULLS LAST, f.concept_cd DESC, v DESC NULLS LAST LIMIT 1) AS "zipcode",
        (SELECT f.start_date AS v FROM observation_fact f
          WHERE f.encounter_num = e.encounter_num AND f.provider_id = 'P21' AND f.concept_cd LIKE 'P21:ADMR%'

@@ -3,7 +3,7 @@ WITH ids AS (
     UNION
     SELECT DISTINCT 'ENC', encounter_ide FROM encounter_mapping WHERE encounter_ide IS NOT NULL
     UNION
-    SELECT DISTINCT 'BIL', tval_char FROM observation_fact WHERE concept_cd LIKE 'AKTIN:Fall%' AND tval_char IS NOT NULL
+    SELECT DISTINCT 'BIL', tval_char FROM observation_fact WHERE concept_cd LIKE '$REGISTRY:Fall%' AND tval_char IS NOT NULL
 ),
 entries AS (
     SELECT study_id, optinout, pat_ref, pat_psn, create_date, count(*) AS n_copies

@@ -15,13 +15,13 @@ SELECT c.encounter_num, c.patient_num,
            ELSE CAST(c.age_in_years AS VARCHAR)
        END AS altersgruppe,
        (SELECT f.tval_char FROM observation_fact f
-         WHERE f.encounter_num = c.encounter_num AND f.concept_cd = 'AKTIN:KKNAME' AND f.provider_id = '@'
+         WHERE f.encounter_num = c.encounter_num AND f.concept_cd = '$REGISTRY:KKNAME' AND f.provider_id = '@'
          ORDER BY f.start_date DESC NULLS LAST, f.concept_cd DESC, f.tval_char DESC NULLS LAST LIMIT 1) AS kkname,
        (SELECT f.tval_char FROM observation_fact f
-         WHERE f.encounter_num = c.encounter_num AND f.concept_cd = 'AKTIN:IKNR' AND f.provider_id = '@'
+         WHERE f.encounter_num = c.encounter_num AND f.concept_cd = '$REGISTRY:IKNR' AND f.provider_id = '@'
          ORDER BY f.start_date DESC NULLS LAST, f.concept_cd DESC, f.tval_char DESC NULLS LAST LIMIT 1) AS iknr,
        (SELECT f.tval_char FROM observation_fact f
-         WHERE f.encounter_num = c.encounter_num AND f.concept_cd = 'AKTIN:ZIPCODE' AND f.provider_id = '@'
+         WHERE f.encounter_num = c.encounter_num AND f.concept_cd = '$REGISTRY:ZIPCODE' AND f.provider_id = '@'
          ORDER BY f.start_date DESC NULLS LAST, f.concept_cd DESC, f.tval_char DESC NULLS LAST LIMIT 1) AS plz
 FROM study_cohort c
 ) d

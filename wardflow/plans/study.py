@@ -10,19 +10,21 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import cohort as C
 from ..session import stage_table
-from ..sources.warehouse import Warehouse, read_warehouse
+from ..sources.warehouse import Warehouse, read_warehouse, registry_of
 from . import reports, tables
-from .catalog import DEFAULT_REGISTRY, Catalog
+from .catalog import Catalog
 
 DEFAULT_START = "2023-01-01"
 DEFAULT_END = "2023-12-31"
 
 
-def criteria(start: C.DateLike = DEFAULT_START, end: C.DateLike = DEFAULT_END, registry: str = DEFAULT_REGISTRY) -> C.CohortCriteria:
-    return C.CohortCriteria(start=start, end=end, registry=registry)
+def criteria(wh: Warehouse, start: C.DateLike = DEFAULT_START, end: C.DateLike = DEFAULT_END, registry: str | None = None) -> C.CohortCriteria:
+    """The study definition for a window; the registry's code is read from the data unless given."""
+    return C.CohortCriteria(start=start, end=end, registry=registry_of(wh, registry))
 
 
 def study_cohort_for(wh: Warehouse, crit: C.CohortCriteria) -> DataFrame:
@@ -38,33 +40,48 @@ def cohort_base(spark: SparkSession, location: str, start=DEFAULT_START, end=DEF
     return C.cohort_base(read_warehouse(spark, location), start, end)
 
 
-def case_identifiers(spark: SparkSession, location: str, start=DEFAULT_START, end=DEFAULT_END, registry=DEFAULT_REGISTRY) -> DataFrame:
+def case_identifiers(spark: SparkSession, location: str, start=DEFAULT_START, end=DEFAULT_END, registry=None) -> DataFrame:
     """Every patient, encounter and billing pseudonym of each base case of the window."""
     wh = read_warehouse(spark, location)
-    return C.case_identifiers(wh, C.cohort_base(wh, start, end), registry)
+    return C.case_identifiers(wh, C.cohort_base(wh, start, end), registry_of(wh, registry))
 
 
-def consent_exclusions(spark: SparkSession, location: str, start=DEFAULT_START, end=DEFAULT_END, registry=DEFAULT_REGISTRY) -> DataFrame:
+def consent_exclusions(spark: SparkSession, location: str, start=DEFAULT_START, end=DEFAULT_END, registry=None) -> DataFrame:
     """Cases of the window that consent decisions remove, with the matched id levels."""
     wh = read_warehouse(spark, location)
-    crit = criteria(start, end, registry)
-    ids = C.case_identifiers(wh, C.cohort_base(wh, start, end), registry)
+    crit = criteria(wh, start, end, registry)
+    ids = C.case_identifiers(wh, C.cohort_base(wh, start, end), crit.registry)
     return C.consent_exclusions_of(C.consent_matches(ids, wh.consent, crit))
 
 
-def study_cohort(spark: SparkSession, location: str, start=DEFAULT_START, end=DEFAULT_END, registry=DEFAULT_REGISTRY) -> DataFrame:
+def study_cohort(spark: SparkSession, location: str, start=DEFAULT_START, end=DEFAULT_END, registry=None) -> DataFrame:
     """Base cases minus consent, minor, diagnosis, complaint and code-set exclusions."""
-    return study_cohort_for(read_warehouse(spark, location), criteria(start, end, registry))
+    wh = read_warehouse(spark, location)
+    return study_cohort_for(wh, criteria(wh, start, end, registry))
+
+
+def ordered_encounters(spark: SparkSession, location: str, start=DEFAULT_START, end=DEFAULT_END, registry=None) -> DataFrame:
+    """The case list of the study cohort in ascending order of ``encounter_num``."""
+    cases = study_cohort(spark, location, start, end, registry).select(
+        "age_in_years",
+        F.col("gender").alias("geschlecht"),
+        F.col("admission_date").alias("aufnahme_ts"),
+        F.col("discharge_date").alias("entlassung_ts"),
+        "patient_num",
+        "encounter_num",
+    )
+    return tables.order_encounters(cases)
 
 
-def attrition_funnel(spark: SparkSession, location: str, start=DEFAULT_START, end=DEFAULT_END, registry=DEFAULT_REGISTRY) -> DataFrame:
+def attrition_funnel(spark: SparkSession, location: str, start=DEFAULT_START, end=DEFAULT_END, registry=None) -> DataFrame:
     """One row of case counts after each cohort step."""
     wh = read_warehouse(spark, location)
-    return C.attrition_funnel(C.flag_cohort(wh, criteria(start, end, registry)), registry)
+    crit = criteria(wh, start, end, registry)
+    return C.attrition_funnel(C.flag_cohort(wh, crit), crit.registry)
 
 
-def _cohort_and_facts(spark: SparkSession, location: str, start, end, registry) -> tuple[DataFrame, DataFrame]:
-    """The study cohort, written once below the session's checkpoint folder, and the facts.
+def _cohort_and_facts(spark: SparkSession, location: str, start, end, registry) -> tuple[DataFrame, DataFrame, Catalog]:
+    """The study cohort, written once below the session's checkpoint folder, the facts and the catalogue.
 
     The cohort feeds every study table; writing it once cuts its lineage, so a lost executor
     recomputes from the checkpoint and the table's plan is optimised over a plain scan instead of
@@ -72,7 +89,8 @@ def _cohort_and_facts(spark: SparkSession, location: str, start, end, registry)
     seconds).
     """
     wh = read_warehouse(spark, location)
-    return stage_table(spark, study_cohort_for(wh, criteria(start, end, registry)), "study-cohort"), wh.facts
+    crit = criteria(wh, start, end, registry)
+    return stage_table(spark, study_cohort_for(wh, crit), "study-cohort"), wh.facts, Catalog(crit.registry)
 
 
 def encounter_table(
@@ -81,17 +99,17 @@ def encounter_table(
     start=DEFAULT_START,
     end=DEFAULT_END,
     features: Sequence[str] | None = None,
-    registry=DEFAULT_REGISTRY,
+    registry=None,
 ) -> DataFrame:
     """The wide encounter table of the study cohort with the chosen column blocks."""
-    cohort, facts = _cohort_and_facts(spark, location, start, end, registry)
-    return tables.encounter_table(cohort, facts, features, Catalog(registry))
+    cohort, facts, catalog = _cohort_and_facts(spark, location, start, end, registry)
+    return tables.encounter_table(cohort, facts, catalog, features)
 
 
 def _block_job(block: str):
-    def job(spark: SparkSession, location: str, start=DEFAULT_START, end=DEFAULT_END, registry=DEFAULT_REGISTRY) -> DataFrame:
-        cohort, facts = _cohort_and_facts(spark, location, start, end, registry)
-        return tables.encounter_block(cohort, facts, block, Catalog(registry))
+    def job(spark: SparkSession, location: str, start=DEFAULT_START, end=DEFAULT_END, registry=None) -> DataFrame:
+        cohort, facts, catalog = _cohort_and_facts(spark, location, start, end, registry)
+        return tables.encounter_block(cohort, facts, block, catalog)
 
     job.__name__ = f"encounter_{block}"
     job.__doc__ = f"Encounter table block '{block}' of the study cohort, keyed by encounter and patient."
@@ -107,33 +125,33 @@ encounter_diagnostics = _block_job("diagnostics")
 encounter_course = _block_job("course")
 
 
-def emergency_diagnoses(spark: SparkSession, location: str, start=DEFAULT_START, end=DEFAULT_END, registry=DEFAULT_REGISTRY) -> DataFrame:
+def emergency_diagnoses(spark: SparkSession, location: str, start=DEFAULT_START, end=DEFAULT_END, registry=None) -> DataFrame:
     """Emergency diagnoses of the study cohort with leading flag and qualifier."""
-    cohort, facts = _cohort_and_facts(spark, location, start, end, registry)
-    return tables.emergency_diagnoses(cohort, facts, Catalog(registry))
+    cohort, facts, catalog = _cohort_and_facts(spark, location, start, end, registry)
+    return tables.emergency_diagnoses(cohort, facts, catalog)
 
 
-def billing_diagnoses(spark: SparkSession, location: str, start=DEFAULT_START, end=DEFAULT_END, registry=DEFAULT_REGISTRY) -> DataFrame:
+def billing_diagnoses(spark: SparkSession, location: str, start=DEFAULT_START, end=DEFAULT_END, registry=None) -> DataFrame:
     """Billing diagnoses of the study cohort."""
-    cohort, facts = _cohort_and_facts(spark, location, start, end, registry)
+    cohort, facts, catalog = _cohort_and_facts(spark, location, start, end, registry)
     return tables.billing_diagnoses(cohort, facts)
 
 
-def billing_cases(spark: SparkSession, location: str, start=DEFAULT_START, end=DEFAULT_END, registry=DEFAULT_REGISTRY) -> DataFrame:
+def billing_cases(spark: SparkSession, location: str, start=DEFAULT_START, end=DEFAULT_END, registry=None) -> DataFrame:
     """Billed cases of the study cohort with their billing data."""
-    cohort, facts = _cohort_and_facts(spark, location, start, end, registry)
-    return tables.billing_cases(cohort, facts, Catalog(registry))
+    cohort, facts, catalog = _cohort_and_facts(spark, location, start, end, registry)
+    return tables.billing_cases(cohort, facts, catalog)
 
 
-def department_stays(spark: SparkSession, location: str, start=DEFAULT_START, end=DEFAULT_END, registry=DEFAULT_REGISTRY) -> DataFrame:
+def department_stays(spark: SparkSession, location: str, start=DEFAULT_START, end=DEFAULT_END, registry=None) -> DataFrame:
     """Hospital department stays of billed study cases."""
-    cohort, facts = _cohort_and_facts(spark, location, start, end, registry)
+    cohort, facts, catalog = _cohort_and_facts(spark, location, start, end, registry)
     return tables.department_stays(cohort, facts)
 
 
-def billing_procedures(spark: SparkSession, location: str, start=DEFAULT_START, end=DEFAULT_END, registry=DEFAULT_REGISTRY) -> DataFrame:
+def billing_procedures(spark: SparkSession, location: str, start=DEFAULT_START, end=DEFAULT_END, registry=None) -> DataFrame:
     """Billed procedures of the study cohort."""
-    cohort, facts = _cohort_and_facts(spark, location, start, end, registry)
+    cohort, facts, catalog = _cohort_and_facts(spark, location, start, end, registry)
     return tables.billing_procedures(cohort, facts)
 
 
@@ -141,9 +159,9 @@ def billing_procedures(spark: SparkSession, location: str, start=DEFAULT_START,
 
 
 def _report(build_table, summarize, doc: str, name: str):
-    def job(spark: SparkSession, location: str, start=DEFAULT_START, end=DEFAULT_END, registry=DEFAULT_REGISTRY) -> DataFrame:
-        cohort, facts = _cohort_and_facts(spark, location, start, end, registry)
-        return summarize(build_table(cohort, facts, Catalog(registry)))
+    def job(spark: SparkSession, location: str, start=DEFAULT_START, end=DEFAULT_END, registry=None) -> DataFrame:
+        cohort, facts, catalog = _cohort_and_facts(spark, location, start, end, registry)
+        return summarize(build_table(cohort, facts, catalog))
 
     job.__name__ = name
     job.__doc__ = doc
@@ -151,7 +169,7 @@ def _report(build_table, summarize, doc: str, name: str):
 
 
 def _block(*blocks: str):
-    return lambda cohort, facts, catalog: tables.encounter_table(cohort, facts, list(blocks), catalog)
+    return lambda cohort, facts, catalog: tables.encounter_table(cohort, facts, catalog, list(blocks))
 
 
 department_stay_durations = _report(

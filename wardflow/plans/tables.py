@@ -36,8 +36,8 @@ def _block_columns(catalog: Catalog, block: str) -> list[str]:
 def encounter_table(
     cohort: DataFrame,
     facts: DataFrame,
+    catalog: Catalog,
     blocks: Sequence[str] | None = None,
-    catalog: Catalog = Catalog(),
 ) -> DataFrame:
     """Wide encounter table: one row per cohort row, i.e. per distinct (encounter_num, patient_num).
 
@@ -70,12 +70,12 @@ def encounter_table(
     return rows.select(*columns)
 
 
-def encounter_block(cohort: DataFrame, facts: DataFrame, block: str, catalog: Catalog = Catalog()) -> DataFrame:
+def encounter_block(cohort: DataFrame, facts: DataFrame, block: str, catalog: Catalog) -> DataFrame:
     """One column block of the encounter table, keyed by encounter and patient."""
-    return encounter_table(cohort, facts, [block], catalog)
+    return encounter_table(cohort, facts, catalog, [block])
 
 
-def emergency_diagnoses(cohort: DataFrame, facts: DataFrame, catalog: Catalog = Catalog()) -> DataFrame:
+def emergency_diagnoses(cohort: DataFrame, facts: DataFrame, catalog: Catalog) -> DataFrame:
     """Emergency diagnoses: one row per distinct (encounter, instance, code) of the cohort's
     ``ICD10GM:%`` anchors of provider ``@``, with leading-diagnosis flag and qualifier.
 
@@ -177,7 +177,7 @@ def billing_procedures(cohort: DataFrame, facts: DataFrame) -> DataFrame:
     return rows.select("encounter_num", "ops_code", "ops_datum", "ops_version", "ops_lokalisation")
 
 
-def billing_cases(cohort: DataFrame, facts: DataFrame, catalog: Catalog = Catalog()) -> DataFrame:
+def billing_cases(cohort: DataFrame, facts: DataFrame, catalog: Catalog) -> DataFrame:
     """Billed cases: one row per cohort encounter that has a billing admission date, with insurer,
     birth year, sex, postcode, admission, merge, intensive care, discharge, ventilation and
     pre-/post-inpatient treatment data from its ``P21`` facts."""

@@ -8,18 +8,22 @@ default to the session's shared checkpoint folder (``spark.checkpoint.dir``).
 from __future__ import annotations
 
 import hashlib
+import json
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import cohort as C
 from ..session import checkpoint_dir, scratch_path
 from ..sources.query import run_query as _run_query
 from ..sources.warehouse import load_warehouse as _load_warehouse
-from ..sources.warehouse import read_warehouse
+from ..sources import files
+from ..sources.warehouse import read_warehouse, registry_of
 from ..streaming import curation
 from . import extract, fever, quality
-from .catalog import DEFAULT_REGISTRY
 from .study import DEFAULT_END, DEFAULT_START, criteria, study_cohort_for
 
 
@@ -33,9 +37,10 @@ def distinct_facts(spark: SparkSession, location: str) -> DataFrame:
     return quality.distinct_facts(read_warehouse(spark, location).facts)
 
 
-def fact_quarantine(spark: SparkSession, location: str) -> DataFrame:
-    """Fact rows that fail a check, with reasons."""
-    return quality.fact_quarantine(read_warehouse(spark, location))
+def fact_quarantine(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
+    """Write clean facts and those that fail a check as two tables below ``target`` (default: a fresh
+    folder below the checkpoint folder); returns the failing ones, with reasons."""
+    return quality.write_fact_split(read_warehouse(spark, location), target or scratch_path(spark, "fact-split"))
 
 
 def encounters_with_two_patients(spark: SparkSession, location: str) -> DataFrame:
@@ -93,16 +98,17 @@ def vital_sign_quantiles(spark: SparkSession, location: str) -> DataFrame:
     return quality.vital_sign_quantiles(read_warehouse(spark, location).facts)
 
 
-def consent_list_audit(spark: SparkSession, location: str, registry: str = DEFAULT_REGISTRY) -> DataFrame:
+def consent_list_audit(spark: SparkSession, location: str, registry: str | None = None) -> DataFrame:
     """Consent entries that are malformed or match no identifier."""
-    return quality.consent_list_audit(read_warehouse(spark, location), registry)
+    wh = read_warehouse(spark, location)
+    return quality.consent_list_audit(wh, registry_of(wh, registry))
 
 
-def unmapped_cases(spark: SparkSession, location: str, start=DEFAULT_START, end=DEFAULT_END, registry=DEFAULT_REGISTRY) -> DataFrame:
+def unmapped_cases(spark: SparkSession, location: str, start=DEFAULT_START, end=DEFAULT_END, registry=None) -> DataFrame:
     """Cases of the window lacking a patient or encounter pseudonym."""
     wh = read_warehouse(spark, location)
     base = C.cohort_base(wh, start, end)
-    return quality.unmapped_cases(C.case_identifiers(wh, base, registry), base)
+    return quality.unmapped_cases(C.case_identifiers(wh, base, registry_of(wh, registry)), base)
 
 
 def load_warehouse(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
@@ -142,10 +148,10 @@ def fever_rate_by_month(spark: SparkSession, location: str) -> DataFrame:
     return fever.fever_rate_by_month(read_warehouse(spark, location).facts)
 
 
-def cohort_fever_training_set(spark: SparkSession, location: str, start=DEFAULT_START, end=DEFAULT_END, registry=DEFAULT_REGISTRY) -> DataFrame:
+def cohort_fever_training_set(spark: SparkSession, location: str, start=DEFAULT_START, end=DEFAULT_END, registry=None) -> DataFrame:
     """The fever training set restricted to study-cohort encounters."""
     wh = read_warehouse(spark, location)
-    return fever.cohort_fever_training_set(wh.facts, study_cohort_for(wh, criteria(start, end, registry)))
+    return fever.cohort_fever_training_set(wh.facts, study_cohort_for(wh, criteria(wh, start, end, registry)))
 
 
 def fever_split(spark: SparkSession, location: str, test_ratio: float = 0.30, seed: int = 42) -> DataFrame:
@@ -159,33 +165,39 @@ def default_model_path(spark: SparkSession, location: str) -> str:
     return f"{checkpoint_dir(spark)}/models/fever-{digest}"
 
 
-def train_fever_model(spark: SparkSession, location: str, path: str | None = None, seed: int = 42) -> DataFrame:
-    """Train the fever classifier on the 'train' part, persist it, and score the 'test' part."""
+def train_fever_model(spark: SparkSession, location: str, path: str | None = None, seed: int = 42, test_ratio: float = 0.30) -> DataFrame:
+    """Train the fever classifier on the 'train' part, persist it with the split's seed and ratio, and
+    score the 'test' part."""
     path = path or default_model_path(spark, location)
-    split = fever.fever_split(read_warehouse(spark, location).facts, seed=seed)
-    return fever.train_fever_model(split, path, seed=seed)
+    split = fever.fever_split(read_warehouse(spark, location).facts, test_ratio, seed)
+    scored = fever.train_fever_model(split, path, seed=seed)
+    files.write_text(spark, f"{path}/{SPLIT_FILE}", json.dumps({"seed": seed, "test_ratio": test_ratio}))
+    return scored
+
 
+#: Beside the stages of a persisted model: how its training rows were chosen.
+SPLIT_FILE = "split.json"
 
-def _model(spark: SparkSession, location: str, path: str | None) -> PipelineModel:
-    """Restore the persisted model once; train and persist it first if none exists yet."""
+
+def _model(spark: SparkSession, location: str, path: str | None) -> tuple[PipelineModel, dict]:
+    """The persisted model and its split. Trains one only if nothing exists at the path; a damaged
+    model is an error and stays as it is."""
     path = path or default_model_path(spark, location)
-    try:
-        return fever.restore_model(path)
-    except Exception:  # no model persisted at the path yet
+    if not files.exists(spark, path):
         train_fever_model(spark, location, path)
-        return fever.restore_model(path)
+    return fever.restore_model(path), json.loads(files.read_text(spark, f"{path}/{SPLIT_FILE}") or "{}")
 
 
 def score_temperatures(spark: SparkSession, location: str, path: str | None = None) -> DataFrame:
     """Score every recorded temperature fact with the persisted fever model."""
-    model = _model(spark, location, path)
+    model, _ = _model(spark, location, path)
     return fever.score_temperatures(read_warehouse(spark, location).facts, model)
 
 
 def evaluate_fever_model(spark: SparkSession, location: str, path: str | None = None) -> DataFrame:
     """Accuracy, precision, recall and AUC of the persisted model on the held-out part."""
-    model = _model(spark, location, path)
-    split = fever.fever_split(read_warehouse(spark, location).facts)
+    model, chosen = _model(spark, location, path)
+    split = fever.fever_split(read_warehouse(spark, location).facts, **chosen)
     return fever.evaluate_scores(fever.score_rows(model, split.filter(split.part == "test")))
 
 
@@ -201,12 +213,13 @@ def study_extract(
     end=DEFAULT_END,
     features=None,
     target: str | None = None,
-    registry=DEFAULT_REGISTRY,
+    registry=None,
 ) -> DataFrame:
     """Write the eight study tables of the window (default: a fresh folder below the checkpoint
     folder) and return each table's row count."""
     target = target or scratch_path(spark, "study-extract")
-    return extract.write_study_extract(spark, read_warehouse(spark, location), criteria(start, end, registry), target, features)
+    wh = read_warehouse(spark, location)
+    return extract.write_study_extract(spark, wh, criteria(wh, start, end, registry), target, features)
 
 
 def refresh_study_extract(
@@ -217,19 +230,34 @@ def refresh_study_extract(
     cutoff=DEFAULT_CUTOFF,
     features=None,
     target: str | None = None,
-    registry=DEFAULT_REGISTRY,
+    registry=None,
 ) -> DataFrame:
     """Re-run the study extract over facts imported up to ``cutoff`` and publish it atomically."""
     target = target or scratch_path(spark, "study-extract")
     wh = read_warehouse(spark, location)
-    return extract.refresh_study_extract(spark, wh, criteria(start, end, registry), target, cutoff, features)
+    return extract.refresh_study_extract(spark, wh, criteria(wh, start, end, registry), target, cutoff, features)
+
+
+def read_study_extract(spark: SparkSession, location: str, years: Sequence[int] = (2021, 2022, 2023, 2024), target: str | None = None) -> DataFrame:
+    """Publish one extract per calendar year side by side and read each window's tables back: rows and
+    distinct encounters of every table."""
+    target = target or scratch_path(spark, "study-extract")
+    parts = []
+    for year in years:
+        start, end = f"{year}-01-01", f"{year}-12-31"
+        study_extract(spark, location, start, end, target=target)
+        for name, table in extract.read_study_extract(spark, target, start, end).items():
+            cases = F.count_distinct("encounter_num") if "encounter_num" in table.columns else F.lit(None).cast("bigint")
+            parts.append(table.agg(F.count("*").alias("row_count"), cases.alias("n_encounters")).select(
+                F.lit(start).cast("date").alias("window_start"), F.lit(end).cast("date").alias("window_end"), F.lit(name).alias("table_name"), "row_count", "n_encounters"))
+    return reduce(DataFrame.unionAll, parts)
 
 
 # -- curated facts -------------------------------------------------------------------------------
 
 
-def curate_facts(spark: SparkSession, location: str, table: str | None = None, days_per_batch: int = 92) -> DataFrame:
-    """Merge the fact table import batch by import batch into a curated table (default: a fresh
-    folder below the checkpoint folder) and return the latest version of each fact identity."""
+def curate_facts(spark: SparkSession, location: str, table: str | None = None, days_per_batch: int = 366) -> DataFrame:
+    """Merge the fact table import day by import day into a curated table (default: a fresh folder
+    below the checkpoint folder) and return the latest version of each fact identity."""
     table = table or scratch_path(spark, "curated-facts")
     return curation.curate_facts(spark, read_warehouse(spark, location).facts, table, days_per_batch)

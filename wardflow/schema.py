@@ -107,14 +107,15 @@ FACT_COLUMNS: tuple[str, ...] = tuple(f.name for f in OBSERVATION_FACT.fields)
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Select the declared columns in declared order, casting only where the stored type differs.
 
-    Values are never trimmed, recased or rounded; a cast only widens or re-labels the type.
+    Values are never trimmed, recased or rounded; a cast only widens or re-labels the type. A
+    missing column is an error.
     """
     present = {f.name: f.dataType for f in df.schema.fields}
+    if missing := [f.name for f in schema.fields if f.name not in present]:
+        raise ValueError(f"the table lacks the columns {missing}")
     columns = []
     for field in schema.fields:
-        if field.name not in present:
-            columns.append(F.lit(None).cast(field.dataType).alias(field.name))
-        elif present[field.name] != field.dataType:
+        if present[field.name] != field.dataType:
             columns.append(F.col(field.name).cast(field.dataType).alias(field.name))
         else:
             columns.append(F.col(field.name))

@@ -77,10 +77,13 @@ def stage_table(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     ``DataFrame.checkpoint()`` would compute the rows twice without a cache.
 
     Without a configured checkpoint folder the rows stay lazy: a machine-local fallback would
-    break on a cluster, and the result is the same.
+    break on a cluster, and the result is the same. The written table may hold patients' data and
+    is deleted when the application ends.
     """
     if not (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()):
         return df
     path = scratch_path(spark, name)
     df.write.parquet(path)
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(folder)
     return spark.read.parquet(path)

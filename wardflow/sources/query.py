@@ -26,9 +26,6 @@ def run_query(
     Parameters are bound by Spark, never spliced into the text, so values cannot change the
     statement. The result is a lazy DataFrame; Catalyst pushes its filters into the scans.
     """
-    statement = sql.strip().rstrip(";")
-    head = statement.lstrip("( \n\t").split(None, 1)[0].upper() if statement else ""
-    if head not in ("SELECT", "WITH", "VALUES", "TABLE", "FROM"):
-        raise ValueError("run_query only runs read-only SELECT statements")
     register_views(warehouse)
-    return spark.sql(statement, args=params or {})
+    # As a subquery the statement can only read: INSERT and other commands do not parse there.
+    return spark.sql(f"SELECT * FROM (\n{sql.strip().rstrip(';')}\n) q", args=params or {})

@@ -68,6 +68,21 @@ def read_warehouse(spark: SparkSession, location: str, fmt: str = "parquet") ->
     return Warehouse.from_tables({name: read_table(spark, location, name, fmt) for name in SCHEMAS})
 
 
+#: Identifier source of the hospital itself in the pseudonym mapping; the other one is the registry.
+HOSPITAL_IDS = "HIVE"
+
+
+def registry_of(wh: Warehouse, registry: str | None = None) -> str:
+    """The code of the registry whose concepts and pseudonyms the warehouse uses: ``registry`` if given,
+    else the only identifier source of ``patient_mapping`` besides the hospital's."""
+    if registry:
+        return registry
+    sources = wh.patient_map.select("patient_ide_source").where(F.col("patient_ide_source") != HOSPITAL_IDS).distinct().limit(2).collect()
+    if len(sources) != 1:
+        raise ValueError("patient_mapping must name exactly one registry; pass its code as registry")
+    return sources[0][0]
+
+
 def read_jdbc_table(
     spark: SparkSession,
     url: str,
