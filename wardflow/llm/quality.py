@@ -103,7 +103,7 @@ def fit(texts: list[str], labels: list[int], cost: float = 1.0, passes: int = 8)
     y = np.array(labels)
     rows = [indicators(t) for t in texts]
     counts = [np.bincount(np.concatenate([np.empty(0, int), *(r for r, k in zip(rows, y, strict=True) if k == c)]), minlength=WIDTH) + 1.0 for c in (0, 1)]
-    ratios = np.log(counts[1] / counts[1].sum()) - np.log(counts[0] / counts[0].sum())
+    ratios = (np.log(counts[1] / counts[1].sum()) - np.log(counts[0] / counts[0].sum())).astype(np.float32)
     if len(set(labels)) < 2:
         return SupportVectors(np.zeros(WIDTH), ratios, 1.0, 5.0 if 1 in labels else -5.0)
     values = [(r := ratios[x]) / (np.sqrt(r @ r) + 1e-9) for x in rows]

@@ -89,13 +89,16 @@ def train_dictionaries(texts: list[str], labels: list[int]) -> tuple[bytes, byte
 
     A word counts once for each word that it follows, so copies of a text do not make its words typical.
     """
-    seen: tuple[Counter, Counter] = Counter(), Counter()
-    pairs: tuple[set, set] = set(), set()
+    number, found = {"": 0}, ([], [])
     for text, label in zip(texts, labels, strict=True):
         words = text.lower().split()
-        pairs[label].update(zip(["", *words], words))
-    for counts, found in zip(seen, pairs, strict=True):
-        counts.update(word for _, word in found)
+        ids = np.fromiter((number.setdefault(w, len(number)) for w in words), np.int64, len(words))
+        found[label].append(np.r_[0, ids[:-1]][: len(ids)] << 32 | ids)
+    names = list(number)
+    seen = []
+    for pairs in found:
+        ids, counts = np.unique(np.unique(np.concatenate(pairs)) & 0xFFFFFFFF, return_counts=True)
+        seen.append(Counter(dict(zip((names[i] for i in ids), counts.tolist(), strict=True))))
     ordinary, toxic = (max(1, c.total()) for c in seen)
     evidence = {w: n * log(r) for w, n in seen[1].items() if (r := n / toxic / ((seen[0][w] + 1) / ordinary)) > 3}
     typical = sorted((w for w, e in evidence.items() if e >= EVIDENCE), key=lambda w: (evidence[w], w))
