@@ -31,18 +31,24 @@ def test_signatures_estimate_weighted_similarity():
     assert abs(np.mean(off)) < 0.025
 
 
-def test_classes_equal_brute_force_components(documents):
-    rows = [(1000 + i, " ".join(text(60))) for i in range(40)]
-    for k in range(12):
-        base = text(200)
-        rows += [(20 * k + i, " ".join(changed(base, 0.005 * (i % 4)))) for i in range(8)]
-    rows += [(5000, None), (5001, ""), (5002, "two words"), (5003, "two words"), (None, "no id"), (20, rows[60][1])]
+def linked(rows):
+    """The component of each (doc_id, text), by comparing all pairs."""
     bags = [minhash.shingles(t or "") for _, t in rows]
     group = list(range(len(rows)))
     for i in range(len(rows)):
         for j in range(i):
             if group[i] != group[j] and ((rows[i][1] or "") == (rows[j][1] or "") or minhash.similarity(bags[i], bags[j]) >= 0.8):
                 group = [group[j] if g == group[i] else g for g in group]
+    return group
+
+
+def test_classes_equal_brute_force_components(documents):
+    rows = [(1000 + i, " ".join(text(60))) for i in range(40)]
+    for k in range(12):
+        base = text(200)
+        rows += [(20 * k + i, " ".join(changed(base, 0.005 * (i % 4)))) for i in range(8)]
+    rows += [(5000, None), (5001, ""), (5002, "two words"), (5003, "two words"), (None, "no id"), (20, rows[60][1])]
+    group = linked(rows)
     least = {g: min((d for (d, _), h in zip(rows, group) if h == g and d is not None), default=None) for g in group}
     wanted = Counter((d, least[g]) for (d, _), g in zip(rows, group))
     assert Counter((r.doc_id, r.class_id) for r in minhash.near_duplicates(documents(rows)).collect()) == wanted
@@ -51,6 +57,15 @@ def test_classes_equal_brute_force_components(documents):
     assert minhash.near_duplicates(documents([])).count() == 0
 
 
+def test_no_link_is_lost_among_many_half_similar_texts(documents):
+    base = text(300)
+    rows = [(i, " ".join(changed(base, 0.004 * (i % 9)))) for i in range(90)]
+    group = linked(rows)
+    least = {g: min(i for i, h in enumerate(group) if h == g) for g in group}
+    assert 10 < len(least) < 80
+    assert {r.doc_id: r.class_id for r in minhash.near_duplicates(documents(rows)).collect()} == {i: least[g] for i, g in enumerate(group)}
+
+
 def without_repeats(rows, length=200):
     data = [(i, (t or "").encode()) for i, t in rows]
     seen = Counter(b[p : p + length] for _, b in data for p in range(len(b) - length + 1))

@@ -25,6 +25,8 @@ from .common import read_table, whole_text
 from .components import connected_components
 
 SHINGLE, BANDS, ROWS = 5, 20, 4
+#: Texts of a bucket, at most, that one round compares with all others there.
+LEADERS = 64
 CACHE_WORDS = 1_000_000
 
 
@@ -136,6 +138,38 @@ def _verified(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     return joined.where(overlap("text_a", "text_b") >= least).select("a", "b")
 
 
+def _spanning(members: DataFrame, found: DataFrame) -> DataFrame:
+    """The rows of buckets whose texts lie in more than one component, with their ``component``."""
+    placed = members.join(found, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component"))
+    several = placed.groupBy("bucket").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b")
+    return placed.join(several.select("bucket"), "bucket")
+
+
+def _link_rest(members: DataFrame, texts: DataFrame, edges: DataFrame, compared: DataFrame, least: float) -> DataFrame:
+    """Components once every pair of texts that share a bucket is compared or in one component.
+
+    In each round some leaders of each bucket, from its smallest components, meet the bucket's texts of other
+    components and then leave it. A round's pairs grow with the rows of its buckets, not with their square, and
+    buckets of one component are done, so a large group of copies costs no more rounds.
+    """
+    spark = members.sparkSession
+    while True:
+        found = stage_table(spark, connected_components(edges), "components")
+        members = stage_table(spark, _spanning(members, found), "spanning")
+        if members.isEmpty():
+            return found
+        sizes = members.groupBy("bucket", "component").agg(F.count("*").alias("size"))
+        first = F.min(F.struct("size", "component", "node")).alias("first")
+        leaders = members.join(sizes, ["bucket", "component"]).groupBy("bucket", F.pmod(F.xxhash64("node"), F.lit(LEADERS))).agg(first)
+        leaders = stage_table(spark, leaders.select("bucket", F.col("first.node").alias("leader"), F.col("first.component").alias("own")), "leaders")
+        met = members.join(leaders, "bucket").where("component <> own")
+        new = met.select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct()
+        new = stage_table(spark, new.join(compared, ["a", "b"], "left_anti"), "pairs")
+        edges = stage_table(spark, edges.union(_verified(new, texts, least)), "edges")
+        compared = compared.union(new)
+        members = members.join(leaders.select("bucket", F.col("leader").alias("node")), ["bucket", "node"], "left_anti").select("bucket", "node")
+
+
 def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
     """One row per input row: ``doc_id``, ``text_id`` (equal for equal texts) and ``class_id``, the smallest
     ``doc_id`` among the documents that a chain of pairs of at least ``least`` similarity links to it.
@@ -155,7 +189,7 @@ def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = members.repartitionByRange(parts, "bucket", "node").sortWithinPartitions("bucket", "node")
     pairs = stage_table(spark, ranged.mapInArrow(_neighbours, "a long, b long").distinct(), "pairs")
-    involved = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+    involved = members.select("node").distinct()
     texts = stage_table(spark, rows.select("node", "text").join(involved, "node").dropDuplicates(["node"]), "texts")
     # First one pair for each text; then only pairs that would still join two components.
     nearest = pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
@@ -165,7 +199,7 @@ def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
     apart = pairs.join(nearest, ["a", "b"], "left_anti").join(label("a"), "a", "left").join(label("b"), "b", "left")
     apart = apart.where(~F.coalesce(F.col("in_a") == F.col("in_b"), F.lit(False))).select("a", "b")
     more = stage_table(spark, _verified(apart, texts, least), "edges")
-    found = connected_components(edges.union(more))
+    found = _link_rest(members, texts, edges.union(more), pairs, least)
     placed = rows.select("doc_id", "node").join(found, "node", "left").select("doc_id", F.col("node").alias("text_id"), F.coalesce("component", "node").alias("component"))
     placed = stage_table(spark, placed, "placed")
     smallest = placed.groupBy("component").agg(F.min("doc_id").alias("class_id"))
