@@ -208,3 +208,11 @@ def procedure_frequency(procedures: DataFrame) -> DataFrame:
         F.min("ops_datum").alias("first_date"),
         F.max("ops_datum").alias("last_date"),
     )
+
+
+def disclosure_risk(demographics: DataFrame, least: int = 5) -> DataFrame:
+    """Combinations of age band, sex and short postcode that fewer than ``least`` patients share."""
+    grouped = demographics.groupBy("altersgruppe", "geschlecht", "plz_kurz").agg(
+        F.count_distinct("patient_num").alias("n_patients"), F.count_distinct("encounter_num").alias("n_cases")
+    )
+    return grouped.filter(F.col("n_patients") < least)

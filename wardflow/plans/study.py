@@ -247,3 +247,9 @@ procedure_frequency = _report(
     "Frequency of billed procedure codes with first and last dates.",
     "procedure_frequency",
 )
+disclosure_risk = _report(
+    _block("demographics"),
+    reports.disclosure_risk,
+    "Combinations of age band, sex and short postcode shared by fewer than five study patients.",
+    "disclosure_risk",
+)

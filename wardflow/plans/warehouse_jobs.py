@@ -23,7 +23,7 @@ from ..sources.warehouse import load_warehouse as _load_warehouse
 from ..sources import files
 from ..sources.warehouse import read_warehouse, registry_of
 from ..streaming import curation
-from . import extract, fever, quality
+from . import extract, fever, indicators, quality
 from .study import DEFAULT_END, DEFAULT_START, criteria, study_cohort_for
 
 
@@ -111,6 +111,27 @@ def unmapped_cases(spark: SparkSession, location: str, start=DEFAULT_START, end=
     return quality.unmapped_cases(C.case_identifiers(wh, base, registry_of(wh, registry)), base)
 
 
+def complaint_alerts(spark: SparkSession, location: str) -> DataFrame:
+    """Weekly cases per presenting complaint, with alerts for unusual weeks."""
+    return indicators.complaint_alerts(read_warehouse(spark, location))
+
+
+def return_visits(spark: SparkSession, location: str) -> DataFrame:
+    """Visits within 72 hours of the same patient's last discharge."""
+    return indicators.return_visits(read_warehouse(spark, location))
+
+
+def hourly_occupancy(spark: SparkSession, location: str) -> DataFrame:
+    """Patients in the department at each full hour of 2021 to 2024."""
+    return indicators.hourly_occupancy(read_warehouse(spark, location).visits)
+
+
+def diagnosis_agreement(spark: SparkSession, location: str, registry: str | None = None) -> DataFrame:
+    """Agreement of leading emergency diagnoses with billed main diagnoses, per category."""
+    wh = read_warehouse(spark, location)
+    return indicators.diagnosis_agreement(wh.facts, registry_of(wh, registry))
+
+
 def load_warehouse(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
     """Validate the six tables and write them as typed tables (default: a fresh folder below the
     checkpoint folder); returns rows read, written and rejected per table."""
