@@ -165,7 +165,8 @@ def _link_rest(members: DataFrame, texts: DataFrame, edges: DataFrame, compared:
         met = members.join(leaders, "bucket").where("component <> own")
         new = met.select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct()
         new = stage_table(spark, new.join(compared, ["a", "b"], "left_anti"), "pairs")
-        edges = stage_table(spark, edges.union(_verified(new, texts, least)), "edges")
+        # Known components go on as flat stars, which settle at once.
+        edges = stage_table(spark, found.select("node", "component").union(_verified(new, texts, least)).toDF("a", "b"), "edges")
         compared = compared.union(new)
         members = members.join(leaders.select("bucket", F.col("leader").alias("node")), ["bucket", "node"], "left_anti").select("bucket", "node")
 
@@ -199,7 +200,7 @@ def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
     apart = pairs.join(nearest, ["a", "b"], "left_anti").join(label("a"), "a", "left").join(label("b"), "b", "left")
     apart = apart.where(~F.coalesce(F.col("in_a") == F.col("in_b"), F.lit(False))).select("a", "b")
     more = stage_table(spark, _verified(apart, texts, least), "edges")
-    found = _link_rest(members, texts, edges.union(more), pairs, least)
+    found = _link_rest(members, texts, found.select("node", "component").union(more).toDF("a", "b"), pairs, least)
     placed = rows.select("doc_id", "node").join(found, "node", "left").select("doc_id", F.col("node").alias("text_id"), F.coalesce("component", "node").alias("component"))
     placed = stage_table(spark, placed, "placed")
     smallest = placed.groupBy("component").agg(F.min("doc_id").alias("class_id"))
