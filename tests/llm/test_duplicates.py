@@ -111,3 +111,13 @@ def test_items_are_found_despite_replaced_words(spark, documents):
     assert got == {(0, 0), (1, 1), (2, 2), (3, 3), (10, 1), (None, 0)}
     kept = contamination.without_items(documents(rows), table)
     assert sorted(r.doc_id for r in kept.collect()) == [11, 12, 13]
+
+
+def test_words_between_hits_count(spark, documents):
+    item = text(30)
+    copy = [w if k in range(8) or k % 2 else "other" for k, w in enumerate(item)]  # one intact window, then every second word
+    less = [w if k in range(8) or k % 4 == 1 else "other" for k, w in enumerate(item)]
+    rows = [(1, " ".join([*text(20), *copy, *text(20)])), (2, " ".join(copy)), (3, " ".join([*text(20), *less]))]
+    table = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    got = {(r.doc_id, r.item_id, r.n_words) for r in contamination.find_items(documents(rows), table).collect()}
+    assert got == {(1, 7, 19), (2, 7, 19)}

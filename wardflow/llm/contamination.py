@@ -1,8 +1,8 @@
 """Finding benchmark items in training documents by spaced seeds, with DataFrame functions only.
 
 A seed is a mask over eight words in a row that leaves some positions out. Documents and items hash the
-words that remain at every position. Equal hashes line a document up with an item; the words that all
-hits of one alignment confirm are counted, so items are found although some of their words were replaced.
+words that remain at every position. Equal hashes only line a document up with an item; then all words of
+the item are compared with the document's in that alignment, so items are found although many words were replaced.
 """
 
 from __future__ import annotations
@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import stage_table
 from .common import read_table, whole_text
+from .suffixes import _MARKS, _marks
 
 #: Positions that each mask compares. Any one or two replaced words leave many windows intact.
 MASKS = ((0, 1, 3, 4, 6, 7), (0, 2, 3, 5, 6, 7), (0, 1, 2, 4, 5, 7))
@@ -34,34 +36,50 @@ def _positions(rows: DataFrame) -> DataFrame:
     return rows.withColumn("at", F.explode(F.sequence(F.lit(0), F.greatest(F.size("words") - 1, F.lit(0)))))
 
 
-def find_items(docs: DataFrame, items: DataFrame, overlap: float = 0.5) -> DataFrame:
-    """Pairs of documents and the benchmark items that they contain: ``doc_id``, ``item_id``,
-    ``n_words`` (words found in one alignment) and ``share`` of the item's words, the best alignment each.
+def _rows_in(docs: DataFrame, keyed: DataFrame, column: Column) -> DataFrame:
+    """``text_id`` (hash of the text) and ``column`` of the rows whose text may occur in ``keyed``."""
+    rows = docs.select(F.xxhash64(whole_text()).alias("text_id"), column)
+    return rows.join(_marks(keyed), F.pmod("text_id", F.lit(_MARKS)) == F.col("mark"), "left_semi")
 
-    An item counts as contained from ``overlap`` of its words on. Items of under eight words must occur
-    whole. Whole texts are searched; NULL and empty texts or items match nothing. Repeated rows of an id
-    give one pair. Other columns are ignored.
-    """
+
+def _leaks(docs: DataFrame, items: DataFrame, overlap: float) -> DataFrame:
+    """``text_id``, ``item_id``, ``n_words`` and ``length`` (words of the item) of every item found in a text."""
+    spark = docs.sparkSession
     known = items.select("item_id", words(whole_text()).alias("words")).where(F.size("words") > 0).distinct()
+    known = known.withColumn("item", F.xxhash64("item_id", "words"))
     short = sorted(r[0] for r in known.select(F.size("words")).where(F.size("words") < SPAN).distinct().collect())
     masks = [*MASKS, *(tuple(range(n)) for n in short)]
     fits = [F.size("words") >= SPAN] * len(MASKS) + [F.size("words") == n for n in short]
     seeds = _positions(known).select(
-        "item_id", F.size("words").alias("length"), F.col("at").alias("item_at"),
-        F.posexplode(F.array(*[F.when(fit, _hash(k, m)) for k, (m, fit) in enumerate(zip(masks, fits, strict=True))])).alias("mask", "seed"),
+        "item", F.col("at").alias("item_at"),
+        F.explode(F.array(*[F.when(fit, _hash(k, m)) for k, (m, fit) in enumerate(zip(masks, fits, strict=True))])).alias("seed"),
     ).where("seed is not null")
+    known = known.select("item", "item_id", F.col("words").alias("item_words"))
     if seeds.count() <= BROADCAST_SEEDS:
-        seeds = F.broadcast(seeds)
-    searched = _positions(docs.select("doc_id", words(whole_text()).alias("words"))).select(
-        "doc_id", "at", F.explode(F.array(*[_hash(k, m) for k, m in enumerate(masks)])).alias("seed")
+        seeds, known = F.broadcast(seeds), F.broadcast(known)
+    searched = _positions(docs.select(F.xxhash64(whole_text()).alias("text_id"), words(whole_text()).alias("words"))).select(
+        "text_id", "at", F.explode(F.array(*[_hash(k, m) for k, m in enumerate(masks)])).alias("seed")
     ).where("seed is not null")
-    hits = searched.join(seeds, "seed")
-    # One alignment of a document has at most as many hits as the item has seeds.
-    aligned = hits.groupBy("doc_id", "item_id", "length", (F.col("at") - F.col("item_at")).alias("shift")).agg(F.collect_set(F.struct("mask", "item_at")).alias("hits"))
-    offsets = F.array(*[F.array(*map(F.lit, m)) for m in masks])
-    confirmed = F.transform("hits", lambda h: F.transform(F.get(offsets, h["mask"]), lambda o: o + h["item_at"]))
-    found = aligned.withColumn("n_words", F.size(F.array_distinct(F.flatten(confirmed)))).where(F.col("n_words") >= overlap * F.col("length"))
-    best = found.groupBy("doc_id", "item_id").agg(F.max(F.struct("n_words", "length")).alias("best"))
+    hits = searched.join(seeds, "seed").select("text_id", "item", (F.col("at") - F.col("item_at")).alias("shift"))
+    aligned = stage_table(spark, hits.distinct(), "alignments")
+    # Of equal texts one is compared.
+    texts = _rows_in(docs, aligned, whole_text().alias("text")).dropDuplicates(["text_id"]).select("text_id", words(F.col("text")).alias("words"))
+    places = F.sequence(F.lit(0), F.size("item_words") - 1)
+    equal = F.filter(places, lambda i: F.get("words", i + F.col("shift")) == F.get("item_words", i))
+    compared = aligned.join(known, "item").join(texts, "text_id").select("text_id", "item_id", F.size("item_words").alias("length"), F.size(equal).alias("n_words"))
+    return stage_table(spark, compared.where(F.col("n_words") >= overlap * F.col("length")), "leaks")
+
+
+def find_items(docs: DataFrame, items: DataFrame, overlap: float = 0.5) -> DataFrame:
+    """Pairs of documents and the benchmark items that they contain: ``doc_id``, ``item_id``,
+    ``n_words`` (equal words in one alignment) and ``share`` of the item's words, the best alignment each.
+
+    An item counts as contained from ``overlap`` of its words on. Items of under eight words must occur
+    whole. Whole texts are searched; NULL and empty texts or items match nothing. Repeated rows of an id
+    give one pair. Other columns are ignored.
+    """
+    found = _leaks(docs, items, overlap)
+    best = _rows_in(docs, found, F.col("doc_id")).join(found, "text_id").groupBy("doc_id", "item_id").agg(F.max(F.struct("n_words", "length")).alias("best"))
     return best.select("doc_id", "item_id", "best.n_words", (F.col("best.n_words") / F.col("best.length")).alias("share"))
 
 
