@@ -69,3 +69,18 @@ def test_neighbours_are_exact_at_factor_one(spark):
         at += 5
     assert at == len(got)
     assert neighbours.nearest(table.where("vec_id < 0"), table, 5).count() == 0
+
+
+@pytest.mark.parametrize("relax", [1.0, 1.25])
+def test_neighbours_of_sparse_vectors_are_exact(relax):
+    draw = np.random.default_rng(3)
+    vectors = np.zeros((4096, 32, 17))
+    for row in vectors:  # equal lengths, orthogonal to the vectors of other topics: most distances tie
+        topic = row[draw.integers(32)]
+        topic[0], topic[draw.choice(range(1, 17), 4, replace=False)] = 1, 0.5
+    vectors = vectors.reshape(4096, -1)
+    ids, asked = np.arange(4096), np.arange(0, 4096, 20)
+    scores = vectors[asked] @ vectors.T
+    scores[np.arange(len(asked)), asked] = -np.inf
+    _, got = neighbours.VantageTree(ids, vectors, 2**0.5).search(asked, vectors[asked], 20, relax)
+    assert np.allclose(got, -np.sort(-scores, axis=1)[:, :20])

@@ -34,8 +34,8 @@ class VantageTree:
         far = np.sqrt(np.square(self.points[rows] - vantage).sum(1))
         border = float(np.median(far))
         inside = far <= border
-        if inside.all():  # more than half of the vectors lie equally far: no border separates them
-            inside = np.arange(len(rows)) < len(rows) // 2
+        if inside.all():  # half of the vectors or more lie at the border: some of these go outside, nothing nearer
+            inside[np.argsort(far, kind="stable")[len(rows) // 2 :]] = False
         return vantage, border, self._split(rows[inside]), self._split(rows[~inside])
 
     def search(self, own: np.ndarray, queries: np.ndarray, k: int, relax: float) -> tuple[np.ndarray, np.ndarray]:
