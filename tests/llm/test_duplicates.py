@@ -121,3 +121,10 @@ def test_words_between_hits_count(spark, documents):
     table = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
     got = {(r.doc_id, r.item_id, r.n_words) for r in contamination.find_items(documents(rows), table).collect()}
     assert got == {(1, 7, 19), (2, 7, 19)}
+
+
+def test_only_texts_with_items_go(spark, documents):
+    item = " ".join(text(20))
+    rows = [(None, item), (None, "clean"), (None, None), (4, f"so {item}"), (4, "clean too")]
+    kept = contamination.without_items(documents(rows), spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert {(r.doc_id, r.text) for r in kept.collect()} == {(None, "clean"), (None, None), (4, "clean too")}

@@ -84,9 +84,9 @@ def find_items(docs: DataFrame, items: DataFrame, overlap: float = 0.5) -> DataF
 
 
 def without_items(docs: DataFrame, items: DataFrame, overlap: float = 0.5) -> DataFrame:
-    """The documents that contain no benchmark item, with all their columns."""
-    leaked = find_items(docs, items, overlap).select(F.col("doc_id").alias("_leaked")).distinct()
-    return docs.join(leaked, F.col("doc_id").eqNullSafe(F.col("_leaked")), "left_anti")
+    """The documents whose own text contains no benchmark item, with all their columns."""
+    leaked = _leaks(docs, items, overlap).select(F.col("text_id").alias("_leaked")).distinct()
+    return docs.join(leaked, F.xxhash64(whole_text()) == F.col("_leaked"), "left_anti")
 
 
 def benchmark_leaks(spark: SparkSession, location: str) -> DataFrame:
