@@ -92,6 +92,14 @@ def test_repeated_passages_equal_brute_force(documents):
     assert suffixes.cut_repeated(documents([])).count() == 0
 
 
+def test_passages_of_documents_without_id_are_cut(documents):
+    letters = lambda n: "".join(DRAW.choices("abcde ", k=n))
+    shared, again = letters(240), letters(220)
+    rows = [(None, letters(90) + shared + letters(50)), (1, letters(30) + shared), (None, again + letters(40) + again)]
+    cut = suffixes.cut_repeated(documents(rows)).select("doc_id", "_removed", "_spans", F.sha2("_kept", 256))
+    assert sorted(map(tuple, cut.collect()), key=str) == sorted(without_repeats(rows), key=str)
+
+
 def test_merge_keeps_order_and_common_prefixes():
     items = sorted((bytes(DRAW.choices(b"ab", k=DRAW.randint(0, 9))), 0, k, 0) for k in range(300))
     runs = [suffixes.front_code(r) for k in range(7) if (r := items[k::7])]

@@ -179,9 +179,9 @@ def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
     ``length`` bytes occurring more than once in ``docs``. Stretches may overlap."""
     spark = docs.sparkSession
     data = whole_text().cast("binary")
-    rows = docs.select(F.col("doc_id").cast("long"), F.xxhash64(whole_text()).alias("text_id"), data.alias("data")).where(F.octet_length(data) >= length)
+    rows = docs.select(F.xxhash64(whole_text()).alias("text_id"), data.alias("data")).where(F.octet_length(data) >= length)
     # Of equal texts one takes part; the others make all of it a repeated passage.
-    texts = stage_table(spark, rows.select("text_id", "doc_id", F.length("data").alias("size")).groupBy("text_id").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first("size").alias("size")), "texts")
+    texts = stage_table(spark, rows.select("text_id", F.length("data").alias("size")).groupBy("text_id").agg(F.count("*").alias("copies"), F.first("size").alias("size")), "texts")
 
     def find(batches):
         for batch in batches:
@@ -195,7 +195,7 @@ def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
     place = F.xxhash64("text_id", "at")
     again = found.groupBy("anchor").agg(F.min(place).alias("a"), F.max(place).alias("b")).where("a <> b").select("anchor")
     wanted = found.join(again, "anchor").groupBy("text_id").agg(F.collect_set(F.struct("at", "anchor")).alias("anchors"))
-    wanted = stage_table(spark, wanted.join(texts, "text_id").select("text_id", "doc_id", "anchors"), "wanted")
+    wanted = stage_table(spark, wanted, "wanted")
     buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def sort(batches):
@@ -241,7 +241,7 @@ def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
         return pa.table([pa.array([o[i] for o in out], pa.int64()) for i in range(3)], ["text_id", "start", "end"])
 
     chosen = rows.join(_marks(wanted), F.pmod("text_id", F.lit(_MARKS)) == F.col("mark")).drop("mark")
-    runs = chosen.join(wanted, ["text_id", "doc_id"]).select("text_id", "data", "anchors").mapInArrow(sort, "bucket int, run binary")
+    runs = chosen.dropDuplicates(["text_id"]).join(wanted, "text_id").select("text_id", "data", "anchors").mapInArrow(sort, "bucket int, run binary")
     spans = runs.groupBy("bucket").applyInArrow(merge, "text_id long, start long, end long")
     return spans.union(texts.where("copies > 1").select("text_id", F.lit(0).cast("long"), F.col("size").cast("long")))
 
