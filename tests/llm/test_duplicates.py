@@ -53,10 +53,17 @@ def test_classes_equal_brute_force_components(documents):
     wanted = Counter((d, least[g]) for (d, _), g in zip(rows, group))
     assert Counter((r.doc_id, r.class_id) for r in minhash.near_duplicates(documents(rows)).collect()) == wanted
     kept = minhash.without_near_duplicates(documents(rows))
-    assert Counter(r.doc_id for r in kept.collect()) == Counter({d: 1 for d in {least[g] for g in group}})
+    assert Counter(r.doc_id for r in kept.collect()) == Counter(least.values())
     assert minhash.near_duplicates(documents([])).count() == 0
 
 
+def test_one_document_of_each_class_stays(documents):
+    a, b, c, d = (" ".join(text(60)) for _ in range(4))
+    rows = [(None, a), (None, a), (None, f"{a} end"), (7, b), (7, c), (3, b), (None, d), (9, d), (9, d)]
+    kept = [(r.doc_id, r.text) for r in minhash.without_near_duplicates(documents(rows)).collect()]
+    assert len(kept) == 4 and {(7, c), (3, b), (9, d)} < set(kept)
+
+
 def test_no_link_is_lost_among_many_half_similar_texts(documents):
     base = text(300)
     rows = [(i, " ".join(changed(base, 0.004 * (i % 9)))) for i in range(90)]

@@ -171,13 +171,8 @@ def _link_rest(members: DataFrame, texts: DataFrame, edges: DataFrame, compared:
         members = members.join(leaders.select("bucket", F.col("leader").alias("node")), ["bucket", "node"], "left_anti").select("bucket", "node")
 
 
-def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
-    """One row per input row: ``doc_id``, ``text_id`` (equal for equal texts) and ``class_id``, the smallest
-    ``doc_id`` among the documents that a chain of pairs of at least ``least`` similarity links to it.
-
-    NULL and empty texts are equal. Repeated rows stay. A class of NULL ids only has a NULL class id. Other
-    columns are ignored. Texts that occur often are compared once.
-    """
+def _placed(docs: DataFrame, least: float) -> DataFrame:
+    """One row per input row: ``doc_id``, ``text_id`` and the ``component`` of linked texts it is in."""
     spark = docs.sparkSession
     rows = docs.select(F.col("doc_id").cast("long"), F.xxhash64(whole_text()).alias("node"), whole_text().alias("text"))
     # Equal texts have equal signatures: one row for each, whatever the number of copies.
@@ -202,7 +197,17 @@ def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
     more = stage_table(spark, _verified(apart, texts, least), "edges")
     found = _link_rest(members, texts, found.select("node", "component").union(more).toDF("a", "b"), pairs, least)
     placed = rows.select("doc_id", "node").join(found, "node", "left").select("doc_id", F.col("node").alias("text_id"), F.coalesce("component", "node").alias("component"))
-    placed = stage_table(spark, placed, "placed")
+    return stage_table(spark, placed, "placed")
+
+
+def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
+    """One row per input row: ``doc_id``, ``text_id`` (equal for equal texts) and ``class_id``, the smallest
+    ``doc_id`` among the documents that a chain of pairs of at least ``least`` similarity links to it.
+
+    NULL and empty texts are equal. Repeated rows stay. A class of NULL ids only has a NULL class id. Other
+    columns are ignored. Texts that occur often are compared once.
+    """
+    placed = _placed(docs, least)
     smallest = placed.groupBy("component").agg(F.min("doc_id").alias("class_id"))
     return placed.join(smallest, "component").select("doc_id", "text_id", "class_id")
 
@@ -210,14 +215,20 @@ def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
 def without_near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
     """One document of each class of near duplicates, that with the smallest id, with all its columns.
 
-    Documents without id stay. Of repeated rows of the kept id one stays.
+    A document without id stays only if its class has no ids. Of repeated rows of the kept document one
+    stays. An id that stands on different texts counts as one document for each of them.
     """
-    dropped = near_duplicates(docs, least).where("doc_id <> class_id").select(F.col("doc_id").alias("_id"))
-    repeated = docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias("_id"))
-    same = docs["doc_id"] == F.col("_id")
-    once = docs.join(dropped.union(repeated), same, "left_anti")
-    again = docs.join(repeated, same, "left_semi")
-    return once.union(again.join(dropped, again["doc_id"] == F.col("_id"), "left_anti").dropDuplicates(["doc_id"]))
+    rows = _placed(docs, least).groupBy("component", "text_id", "doc_id").agg(F.count("*").alias("copies"))
+    order = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "text_id")
+    first = rows.groupBy("component").agg(F.min(order).alias("first"))
+    stays = (F.col("text_id") == F.col("first.text_id")) & F.col("doc_id").eqNullSafe(F.col("first.doc_id"))
+    judged = rows.join(first, "component").select(F.xxhash64("doc_id", "text_id").alias("_row"), stays.alias("_stays"), "copies")
+    # Most documents stay and stand once; only the others are looked up.
+    judged = stage_table(docs.sparkSession, judged.where("not _stays or copies > 1").drop("copies"), "judged")
+    keyed = docs.withColumn("_row", F.xxhash64(F.col("doc_id").cast("long"), F.xxhash64(whole_text())))
+    once = keyed.join(judged, "_row", "left_anti")
+    again = keyed.join(judged.where("_stays"), "_row", "left_semi").dropDuplicates(["_row"])
+    return once.union(again).drop("_row")
 
 
 def duplicate_classes(spark: SparkSession, location: str) -> DataFrame:
