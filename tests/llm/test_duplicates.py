@@ -143,3 +143,13 @@ def test_only_texts_with_items_go(spark, documents):
     rows = [(None, item), (None, "clean"), (None, None), (4, f"so {item}"), (4, "clean too")]
     kept = contamination.without_items(documents(rows), spark.createDataFrame([(1, item)], "item_id long, text string"))
     assert {(r.doc_id, r.text) for r in kept.collect()} == {(None, "clean"), (None, None), (4, "clean too")}
+
+
+def test_items_with_added_or_dropped_words_are_found(spark, documents):
+    item, phrase = text(59), text(8)
+    dropped = item[:19] + item[20:39] + item[40:]
+    added = [*item[:20], "more", *item[20:40], "more", *item[40:]]
+    rows = [(1, " ".join([*text(9), *dropped])), (2, " ".join([*added, *text(9)])), (3, " ".join([*text(9), *phrase, *text(9)]))]
+    table = spark.createDataFrame([(1, " ".join(item)), (2, " ".join(phrase * 4))], "item_id long, text string")
+    got = {(r.doc_id, r.item_id, r.n_words) for r in contamination.find_items(documents(rows), table).collect()}
+    assert got == {(1, 1, 57), (2, 1, 59)}

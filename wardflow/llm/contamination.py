@@ -3,11 +3,12 @@
 A seed is a mask over eight words in a row that leaves some positions out. Documents and items hash the
 words that remain at every position. Equal hashes only line a document up with an item; then all words of
 the item are compared with the document's in that alignment, so items are found although many words were replaced.
+Words added or dropped shift the rest of an item, so the equal words of neighbouring alignments are added up.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..session import stage_table
@@ -17,6 +18,8 @@ from .suffixes import _MARKS, _marks
 #: Positions that each mask compares. Any one or two replaced words leave many windows intact.
 MASKS = ((0, 1, 3, 4, 6, 7), (0, 2, 3, 5, 6, 7), (0, 1, 2, 4, 5, 7))
 SPAN = 8
+#: Alignments of an item that lie up to so many words apart count together.
+DRIFT = 8
 #: Seeds of the items are broadcast up to this number (about 50 MB), else both sides are shuffled.
 BROADCAST_SEEDS = 1_000_000
 
@@ -66,13 +69,19 @@ def _leaks(docs: DataFrame, items: DataFrame, overlap: float) -> DataFrame:
     texts = _rows_in(docs, aligned, whole_text().alias("text")).dropDuplicates(["text_id"]).select("text_id", words(F.col("text")).alias("words"))
     places = F.sequence(F.lit(0), F.size("item_words") - 1)
     equal = F.filter(places, lambda i: F.get("words", i + F.col("shift")) == F.get("item_words", i))
-    compared = aligned.join(known, "item").join(texts, "text_id").select("text_id", "item_id", F.size("item_words").alias("length"), F.size(equal).alias("n_words"))
-    return stage_table(spark, compared.where(F.col("n_words") >= overlap * F.col("length")), "leaks")
+    pairs = F.transform(equal, lambda i: F.struct(i.alias("item_at"), (i + F.col("shift")).alias("at")))
+    compared = aligned.join(known, "item").join(texts, "text_id").select("text_id", "item", "item_id", "shift", F.size("item_words").alias("length"), pairs.alias("pairs"))
+    near = Window.partitionBy("text_id", "item").orderBy("shift").rangeBetween(0, DRIFT)
+    joined = compared.select("text_id", "item_id", "length", F.flatten(F.collect_list("pairs").over(near)).alias("pairs"))
+    # A word counts once on either side, so a phrase that the item repeats must be repeated in the text.
+    n_words = F.least(*[F.size(F.array_distinct(f"pairs.{side}")) for side in ("item_at", "at")])
+    found = joined.select("text_id", "item_id", "length", n_words.alias("n_words")).where(F.col("n_words") >= overlap * F.col("length"))
+    return stage_table(spark, found, "leaks")
 
 
 def find_items(docs: DataFrame, items: DataFrame, overlap: float = 0.5) -> DataFrame:
     """Pairs of documents and the benchmark items that they contain: ``doc_id``, ``item_id``,
-    ``n_words`` (equal words in one alignment) and ``share`` of the item's words, the best alignment each.
+    ``n_words`` (equal words in neighbouring alignments) and ``share`` of the item's words, the best place each.
 
     An item counts as contained from ``overlap`` of its words on. Items of under eight words must occur
     whole. Whole texts are searched; NULL and empty texts or items match nothing. Repeated rows of an id
