@@ -12,7 +12,7 @@ from itertools import permutations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .common import read_table, whole_text
@@ -93,8 +93,7 @@ def _failure_counts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     nameless = F.sum(F.when(F.col("doc_id").isNull(), F.col("n")).otherwise(0)).alias("nameless")
     first = F.min(F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "n"))).alias("first")
     kinds = rows.groupBy(*kind).agg(F.sum("n").alias("n"), nameless, first)
-    earliest = kinds.groupBy("digest").agg(F.min("first.doc_id").alias("earliest"))
-    kinds = kinds.join(earliest, "digest")
+    kinds = kinds.withColumn("earliest", F.min("first.doc_id").over(Window.partitionBy("digest")))
     passing = F.col("nameless") + F.when(F.col("first.doc_id") == F.col("earliest"), F.col("first.n")).otherwise(0)
     split = F.explode(F.array(F.struct("fails", passing.alias("n")), F.struct(F.concat("fails", F.lit("E")).alias("fails"), (F.col("n") - passing).alias("n"))))
     kinds = kinds.select("part", "good", "toxic", split.alias("copy")).select("part", "copy.fails", "copy.n", "good", "toxic")
@@ -129,8 +128,7 @@ def filter_interactions(docs: DataFrame, labels: DataFrame) -> DataFrame:
         count(here, "good_lost", "good"),
         count(here, "toxic_lost", "toxic"),
     )
-    shares = steps.groupBy("part", "filter").agg(F.sum("removed").alias("shapley"))
-    return steps.join(shares, ["part", "filter"]).drop("filter")
+    return steps.withColumn("shapley", F.sum("removed").over(Window.partitionBy("part", "filter"))).drop("filter")
 
 
 def audited_filters(spark: SparkSession, location: str) -> DataFrame:
