@@ -126,15 +126,11 @@ def billing_admissions(facts: DataFrame) -> DataFrame:
     )
 
 
-def cohort_base(wh: Warehouse, start: DateLike, end: DateLike, admissions: DataFrame | None = None) -> DataFrame:
+def cohort_base(wh: Warehouse, start: DateLike, end: DateLike) -> DataFrame:
     """Cases of the admission window: one row per fact (encounter, patient) pair with a visit in the
-    window and a known patient. An encounter with two patient numbers gives two rows.
-
-    ``admissions`` (encounter_num, p21_aufnahmedatum) may come from a per-encounter summary that
-    other steps share, so the facts are aggregated once."""
+    window and a known patient. An encounter with two patient numbers gives two rows."""
     cases = known_cases(wh, visits_in_window(wh.visits, start, end))
-    admissions = billing_admissions(wh.facts) if admissions is None else admissions
-    return cases.join(admissions, "encounter_num", "left").select(
+    return cases.join(billing_admissions(wh.facts), "encounter_num", "left").select(
         "encounter_num",
         "patient_num",
         age_in_years("birth_date", "admission_date").alias("age_in_years"),
@@ -203,25 +199,20 @@ def consent_exclusions_of(matches: DataFrame) -> DataFrame:
     )
 
 
-def encounter_criteria_flags(facts: DataFrame, criteria: CohortCriteria) -> DataFrame:
-    """Per encounter: the latest billing admission date, and whether it has a diagnosis, a
-    presenting complaint and a listed code - one filtered scan and one aggregation."""
+def case_summary(facts: DataFrame, criteria: CohortCriteria) -> DataFrame:
+    """One row per (encounter, patient) pair of the facts: its latest billing admission date, and whether it has
+    a diagnosis, a presenting complaint and a listed code - one scan and one aggregation."""
     concept, modifier, provider = fact_columns()
     diagnosis = _starts_with_any(criteria.diagnosis_prefixes) & (provider == EMERGENCY) & (modifier == ANCHOR)
     complaint = _starts_with_any(criteria.complaint_prefixes) & (modifier == ANCHOR)
     listed = (provider == EMERGENCY) & (
         (complaint & concept.isin(*criteria.listed_complaints)) | concept.isin(*criteria.listed_diagnoses)
     )
-    admission = billing_admission_selector()
-    return (
-        facts.filter(diagnosis | complaint | listed | admission)
-        .groupBy("encounter_num")
-        .agg(
-            F.max(F.when(admission, F.col("start_date"))).alias("p21_aufnahmedatum"),
-            F.bool_or(diagnosis).alias("has_diagnosis"),
-            F.bool_or(complaint).alias("has_complaint"),
-            F.bool_or(listed).alias("has_listed_code"),
-        )
+    return facts.groupBy("encounter_num", "patient_num").agg(
+        F.max(F.when(billing_admission_selector(), F.col("start_date"))).alias("p21_aufnahmedatum"),
+        F.bool_or(diagnosis).alias("has_diagnosis"),
+        F.bool_or(complaint).alias("has_complaint"),
+        F.bool_or(listed).alias("has_listed_code"),
     )
 
 
@@ -263,27 +254,34 @@ def consent_hits(wh: Warehouse, criteria: CohortCriteria) -> tuple[DataFrame, Da
     return cases.withColumn("listed_case", F.lit(True)), patients.withColumn("listed_patient", F.lit(True))
 
 
-def flag_cohort(wh: Warehouse, criteria: CohortCriteria, base: DataFrame | None = None) -> DataFrame:
+def flag_cohort(wh: Warehouse, criteria: CohortCriteria) -> DataFrame:
     """Base rows with cumulative pass flags for each cohort step, in order:
     consent, age (NULL ages pass), diagnosis, complaint, code sets.
 
-    The base cohort is computed once. A case is excluded when any of its ids is listed: its
-    encounter or billing id, or the patient id of any of its rows (a window over the rows of one
-    encounter, which are as many as the encounter has patient numbers).
+    Reads the facts twice: once for the case pairs with their codes, once for billing ids. Codes and patient ids
+    count for all rows of an encounter, which are as many as it has patient numbers, by a window over them: a case
+    is excluded when any of its ids is listed, whichever of its patients has it.
     """
-    flags = encounter_criteria_flags(wh.facts, criteria)
-    if base is None:
-        admissions = flags.select("encounter_num", "p21_aufnahmedatum")
-        base = cohort_base(wh, criteria.start, criteria.end, admissions)
     listed_cases, listed_patients = consent_hits(wh, criteria)
+    visits = visits_in_window(wh.visits, criteria.start, criteria.end)
+    visits = visits.select("encounter_num", F.col("start_date").alias("admission_date"), F.col("end_date").alias("discharge_date"))
+    patients = wh.patients.select("patient_num", "birth_date", F.col("sex_cd").alias("gender"), F.lit(True).alias("known"))
     rows = (
-        base.join(listed_cases, "encounter_num", "left")
+        case_summary(wh.facts, criteria)
+        .join(visits, "encounter_num")
+        .join(patients, "patient_num", "left")
+        .join(listed_cases, "encounter_num", "left")
         .join(listed_patients, "patient_num", "left")
-        .join(flags.drop("p21_aufnahmedatum"), "encounter_num", "left")
-    )
-    patient_listed = F.max(F.coalesce(F.col("listed_patient"), F.lit(False))).over(
-        Window.partitionBy("encounter_num")
     )
+    encounter = Window.partitionBy("encounter_num")
+    known = F.coalesce(F.col("known"), F.lit(False))
+    codes = ("p21_aufnahmedatum", "has_diagnosis", "has_complaint", "has_listed_code")
+    rows = rows.withColumns({
+        **{c: F.max(c).over(encounter) for c in codes},
+        "patient_listed": F.max(F.coalesce(known & F.col("listed_patient"), F.lit(False))).over(encounter),
+        "age_in_years": age_in_years("birth_date", "admission_date"),
+    }).where(known)
+    patient_listed = F.col("patient_listed")
     age = F.col("age_in_years")
     age_ok = F.lit(True) if criteria.min_age is None else (age.isNull() | (age >= criteria.min_age))
     consent_ok = F.col("listed_case").isNull() & ~patient_listed

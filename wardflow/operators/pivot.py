@@ -79,17 +79,3 @@ def unwrap(attr: Attribute) -> Column:
         object.__setattr__(attr, "_unwrap", cached)
     return cached
 
-
-def attach_attributes(
-    rows: DataFrame,
-    facts: DataFrame,
-    keys: Sequence[str],
-    attributes: Sequence[Attribute],
-) -> DataFrame:
-    """Add one column per attribute to ``rows``, NULL where no fact matches; never adds rows.
-
-    This is the set-based form of a chain of ``UPDATE ... FROM`` statements: facts are reduced to
-    their winners per key first, then left-joined once.
-    """
-    wide = pivot_facts(facts, keys, attributes)
-    return rows.join(wide, on=list(keys), how="left")

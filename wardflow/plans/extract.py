@@ -46,6 +46,11 @@ EXTRACT_TABLES = (
 )
 
 COMPLETE = "_COMPLETE"
+#: Beside the tables of a run: cases that pass the consent step, with their flags, so that later changes can
+#: recount the funnel without the facts.
+CASES = "_cases"
+#: Runs written by this process, which it may therefore remove.
+_written: set[str] = set()
 
 
 def extract_selector(catalog: Catalog, blocks: Sequence[str] | None) -> F.Column:
@@ -139,21 +144,23 @@ def write_study_extract(
     criteria: C.CohortCriteria,
     target: str,
     features: Sequence[str] | None = None,
-    tag: str = "",
-    max_concurrent_writes: int = 4,
+    cutoff: C.DateLike | None = None,
 ) -> DataFrame:
     """Build and write the eight tables below ``target``; returns (table_name, row_count).
 
-    ``features`` picks encounter column blocks (default all). ``tag`` distinguishes runs over
-    differently restricted inputs (e.g. an import cutoff) in the same target.
+    ``features`` picks encounter column blocks (default all). With ``cutoff`` only facts imported up
+    to then count.
     """
     unknown = set(features or ()) - set(ENCOUNTER_BLOCKS)
     if unknown:
         raise ValueError(f"unknown encounter blocks {sorted(unknown)}")
     catalog = Catalog(criteria.registry)
     target = target.rstrip("/")
+    tag = "" if cutoff is None else f"cutoff={cutoff}"
     run = _open_run(spark, target, _run_key(criteria, features, tag, source_state(wh)))
     staging = f"{run}/_staging"
+    if cutoff is not None:
+        wh = wh.with_facts(facts_up_to(wh.facts, cutoff))
 
     flagged = _stage(spark, C.flag_cohort(wh, criteria), f"{staging}/flagged")
     cohort = C.study_cohort_of(flagged)
@@ -164,17 +171,28 @@ def write_study_extract(
     )
     built = build_tables(flagged, cohort_facts, catalog, features)
 
-    def write(name: str) -> tuple[str, int]:
-        return name, _stage(spark, built[name], f"{run}/{name}").count()
+    _stage(spark, consenting_cases(flagged), f"{run}/{CASES}")
+    counts = _write_all(spark, run, built)
+    _publish(spark, run, {"window": _window(criteria.start, criteria.end), "features": features and list(features), "cutoff": cutoff and str(cutoff)}, counts)
+    files.remove_own(spark, staging)
+    return spark.createDataFrame(list(counts.items()), "table_name string, row_count bigint")
+
+
+def consenting_cases(flagged: DataFrame) -> DataFrame:
+    """The flagged rows that pass the consent step, with what the funnel needs."""
+    return flagged.where("passes_consent").select("encounter_num", "patient_num", "p21_aufnahmedatum", *C.STEP_FLAGS)
+
 
-    # The eight tables only read the two staged tables, so they are written as concurrent Spark
-    # jobs; the cluster's scheduler interleaves their tasks.
+def _write_all(spark: SparkSession, run: str, built: dict[str, DataFrame], max_concurrent_writes: int = 4) -> dict[str, int]:
+    """Write the eight tables of a run as concurrent jobs, which the cluster's scheduler interleaves."""
     with ThreadPoolExecutor(max_workers=max_concurrent_writes) as pool:
-        counts = list(pool.map(write, EXTRACT_TABLES))
-    published = {"at": time.time_ns(), "window": _window(criteria.start, criteria.end), "rows": dict(counts)}
-    files.write_text(spark, f"{run}/{COMPLETE}", json.dumps(published))
-    files.remove_own(spark, staging)
-    return spark.createDataFrame(counts, "table_name string, row_count bigint")
+        return dict(zip(built, pool.map(lambda name: _stage(spark, built[name], f"{run}/{name}").count(), built), strict=True))
+
+
+def _publish(spark: SparkSession, run: str, about: dict, counts: dict[str, int]) -> None:
+    """Make a run's tables the current ones of their window, all at once."""
+    files.write_text(spark, f"{run}/{COMPLETE}", json.dumps({**about, "at": time.time_ns(), "rows": counts}))
+    _written.add(run)
 
 
 def _window(start: C.DateLike, end: C.DateLike) -> list[str]:
@@ -223,5 +241,4 @@ def refresh_study_extract(
     Running twice with the same cutoff gives the same tables; a stopped run resumes where it
     stopped; readers switch to the new tables only once all eight are written.
     """
-    restricted = wh.with_facts(facts_up_to(wh.facts, cutoff))
-    return write_study_extract(spark, restricted, criteria, target, features, tag=f"cutoff={cutoff}")
+    return write_study_extract(spark, wh, criteria, target, features, cutoff)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.scalars import age_band, code_suffix, generalize_postcode
-from ..operators.children import attach_siblings, cohort_encounters, expand_anchors, facts_of_cohort
+from ..operators.children import anchors_with_siblings, cohort_encounters, facts_of_cohort
 from ..operators.pivot import Attribute, any_of, pivot_facts
 from .catalog import ANCHOR, BILLING, EMERGENCY, ENCOUNTER_BLOCKS, Catalog, encounter_attributes, fact_columns
 
@@ -44,10 +44,9 @@ def encounter_table(
     Facts match on ``encounter_num`` alone. All attributes of the chosen ``blocks`` (default all)
     are pivoted in one filtered fact scan and one aggregation on ``encounter_num``. The facts are
     semi-joined to the cohort's encounters first, which cuts the aggregated rows to the window's
-    (a quarter of a four-year warehouse, measured 3x faster than aggregating every encounter); the
-    semi join is broadcast when adaptive execution measures the key set small, and otherwise a
-    hot encounter's partition is split (``spark.sql.adaptive.forceOptimizeSkewedJoin``) so the
-    partial aggregation runs on the split parts before the final shuffle.
+    (a quarter of a four-year warehouse, measured 3x faster than aggregating every encounter). Where that
+    join shuffles, the days of an encounter go to different tasks, each of which reduces its facts to partial
+    winners before the last shuffle, so one very large encounter does not land whole in one task.
     """
     chosen = tuple(ENCOUNTER_BLOCKS if blocks is None else [b for b in ENCOUNTER_BLOCKS if b in set(blocks)])
     attributes = encounter_attributes(catalog, chosen)
@@ -83,7 +82,7 @@ def emergency_diagnoses(cohort: DataFrame, facts: DataFrame, catalog: Catalog) -
     """
     concept, modifier, provider = fact_columns()
     diag = catalog.code("DIAG:")
-    family = facts.filter(concept.startswith("ICD10GM:") & (provider == EMERGENCY))
+    family = facts_of_cohort(facts, cohort, concept.startswith("ICD10GM:") & (provider == EMERGENCY))
     leading = modifier == catalog.code("DIAG:F")
     other = modifier.startswith(diag) & ~leading
     return (
@@ -94,7 +93,6 @@ def emergency_diagnoses(cohort: DataFrame, facts: DataFrame, catalog: Catalog) -
             F.max(F.when(other, code_suffix(modifier, len(diag) + 1))).alias("diagnose_zusatz"),
         )
         .filter(F.col("is_anchor"))
-        .join(cohort_encounters(cohort), "encounter_num", "left_semi")
         .select("encounter_num", "icd_code", "diagnose_fuehrend", "diagnose_zusatz")
     )
 
@@ -106,9 +104,7 @@ def billing_diagnoses(cohort: DataFrame, facts: DataFrame) -> DataFrame:
     concept, modifier, provider = fact_columns()
     start = F.col("start_date")
     value_rank = (start,)
-    family = facts.filter(concept.startswith("ICD10GM:") & (provider == BILLING))
-    code = code_suffix(concept, 9)
-    rows = expand_anchors(family, cohort, modifier == ANCHOR, [code.alias("icd_code")])
+    family = facts_of_cohort(facts, cohort, concept.startswith("ICD10GM:") & (provider == BILLING))
     text = F.col("tval_char")
     attrs = [
         Attribute("diagnoseart", modifier == "diagType", text, value_rank),
@@ -117,7 +113,7 @@ def billing_diagnoses(cohort: DataFrame, facts: DataFrame) -> DataFrame:
         Attribute("icd_diagnosesicherheit", modifier == "certainty", text, value_rank),
         Attribute("icd_lokalisierung", modifier == "localisation", text, value_rank),
     ]
-    rows = attach_siblings(rows, family, ["encounter_num", "instance_num", "icd_code"], attrs, {"icd_code": code})
+    rows = anchors_with_siblings(family, cohort, modifier == ANCHOR, {"icd_code": code_suffix(concept, 9)}, attrs)
     linked = F.col("zugehörige_hd").isNotNull() & (F.col("zugehörige_hd") != "")
     return rows.select(
         "encounter_num",
@@ -139,8 +135,7 @@ def department_stays(cohort: DataFrame, facts: DataFrame) -> DataFrame:
     concept, modifier, provider = fact_columns()
     start = F.col("start_date")
     value_rank = (start,)
-    family = facts.filter(concept.startswith("P21:DEP") & (provider == BILLING))
-    rows = expand_anchors(family, cohort, modifier == ANCHOR, [F.col("tval_char").alias("fab_fachabteilung")])
+    family = facts_of_cohort(facts, cohort, concept.startswith("P21:DEP") & (provider == BILLING))
     everything = F.lit(True)
     attrs = [
         Attribute("fab_aufnahmedatum", everything, start, value_rank),
@@ -152,7 +147,7 @@ def department_stays(cohort: DataFrame, facts: DataFrame) -> DataFrame:
             value_rank,
         ),
     ]
-    rows = attach_siblings(rows, family, ["encounter_num", "instance_num"], attrs)
+    rows = anchors_with_siblings(family, cohort, modifier == ANCHOR, {"fab_fachabteilung": F.col("tval_char")}, [], attrs)
     return rows.filter(F.col("fab_aufnahmedatum").isNotNull()).select(
         "encounter_num", "fab_fachabteilung", "fab_aufnahmedatum", "fab_entlassungsdatum", "intensivbett"
     )
@@ -164,16 +159,13 @@ def billing_procedures(cohort: DataFrame, facts: DataFrame) -> DataFrame:
     concept, modifier, provider = fact_columns()
     start = F.col("start_date")
     value_rank = (start,)
-    family = facts.filter(concept.startswith("OPS") & (provider == BILLING))
-    code = code_suffix(concept, 5)
-    rows = expand_anchors(family, cohort, modifier == ANCHOR, [code.alias("ops_code")])
+    family = facts_of_cohort(facts, cohort, concept.startswith("OPS") & (provider == BILLING))
     instance_attrs = [
         Attribute("ops_datum", F.lit(True), start, value_rank),
         Attribute("ops_version", modifier == "cdVersion", F.col("nval_num"), value_rank),
     ]
-    rows = attach_siblings(rows, family, ["encounter_num", "instance_num"], instance_attrs)
     side = [Attribute("ops_lokalisation", concept.startswith("OPS:") & (modifier == "localisation"), F.col("tval_char"), value_rank)]
-    rows = attach_siblings(rows, family, ["encounter_num", "instance_num", "ops_code"], side, {"ops_code": code})
+    rows = anchors_with_siblings(family, cohort, modifier == ANCHOR, {"ops_code": code_suffix(concept, 5)}, side, instance_attrs)
     return rows.select("encounter_num", "ops_code", "ops_datum", "ops_version", "ops_lokalisation")
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 import json
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.ml import PipelineModel
@@ -23,7 +24,7 @@ from ..sources.warehouse import load_warehouse as _load_warehouse
 from ..sources import files
 from ..sources.warehouse import read_warehouse, registry_of
 from ..streaming import curation
-from . import extract, fever, indicators, quality
+from . import extract, fever, indicators, quality, updates
 from .study import DEFAULT_END, DEFAULT_START, criteria, study_cohort_for
 
 
@@ -274,6 +275,27 @@ def read_study_extract(spark: SparkSession, location: str, years: Sequence[int]
     return reduce(DataFrame.unionAll, parts)
 
 
+def apply_withdrawals(spark: SparkSession, location: str, start="2021-01-01", end="2024-12-31", known="2024-01-01", target: str | None = None, registry=None) -> DataFrame:
+    """Publish the study extract with the consent decisions ``known`` at a time (those without a date count), then
+    take out the cases that all decisions exclude: rows of each table before and after."""
+    target = target or scratch_path(spark, "study-extract")
+    wh = read_warehouse(spark, location)
+    crit, created = criteria(wh, start, end, registry), F.col("create_date")
+    early = replace(wh, consent=wh.consent.where(created.isNull() | (created <= C.as_timestamp(known))))
+    extract.write_study_extract(spark, early, crit, target)
+    return updates.apply_withdrawals(spark, wh, crit, target)
+
+
+def extract_increment(spark: SparkSession, location: str, start=DEFAULT_START, end=DEFAULT_END, since="2024-01-01", cutoff=DEFAULT_CUTOFF, target: str | None = None, registry=None) -> DataFrame:
+    """Publish the study extract as of the import cutoff ``since``, then bring it up to ``cutoff``: rows of each
+    table before and after, added and removed."""
+    target = target or scratch_path(spark, "study-extract")
+    wh = read_warehouse(spark, location)
+    crit = criteria(wh, start, end, registry)
+    extract.refresh_study_extract(spark, wh, crit, target, since)
+    return updates.update_study_extract(spark, wh, crit, target, cutoff)
+
+
 # -- curated facts -------------------------------------------------------------------------------
 
 
