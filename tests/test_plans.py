@@ -33,3 +33,15 @@ def test_no_python_udf_in_reports(spark, sf0001):
     for job in (study.time_to_physician, study.pathogen_prevalence, study.diagnosis_frequency):
         physical = plan_text(job(spark, sf0001))
         assert "BatchEvalPython" not in physical and "ArrowEvalPython" not in physical
+
+
+def fact_scans(df) -> int:
+    """Times that the plan reads the fact table; reused exchanges count once."""
+    return sum("Scan parquet" in s and "observation_fact" in s for s in plan_text(df).split("\n\n"))
+
+
+def test_cohort_reads_facts_twice_and_child_tables_once(spark, sf0001):
+    assert fact_scans(study.study_cohort(spark, sf0001)) == 2
+    assert fact_scans(study.attrition_funnel(spark, sf0001)) == 2
+    for job in (study.emergency_diagnoses, study.billing_diagnoses, study.department_stays, study.billing_procedures, study.billing_cases):
+        assert fact_scans(job(spark, sf0001)) == 1, job.__name__
