@@ -18,12 +18,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import cohort as C
+from ..operators import patients
 from ..session import checkpoint_dir, scratch_path
 from ..sources.query import run_query as _run_query
 from ..sources.warehouse import load_warehouse as _load_warehouse
 from ..sources import files
 from ..sources.warehouse import read_warehouse, registry_of
-from ..streaming import curation
+from ..streaming import curation, history
 from . import extract, fever, indicators, quality, updates
 from .study import DEFAULT_END, DEFAULT_START, criteria, study_cohort_for
 
@@ -112,6 +113,11 @@ def unmapped_cases(spark: SparkSession, location: str, start=DEFAULT_START, end=
     return quality.unmapped_cases(C.case_identifiers(wh, base, registry_of(wh, registry)), base)
 
 
+def linked_patients(spark: SparkSession, location: str) -> DataFrame:
+    """Groups of patient numbers that denote one person."""
+    return patients.linked_patients(read_warehouse(spark, location))
+
+
 def complaint_alerts(spark: SparkSession, location: str) -> DataFrame:
     """Weekly cases per presenting complaint, with alerts for unusual weeks."""
     return indicators.complaint_alerts(read_warehouse(spark, location))
@@ -304,3 +310,9 @@ def curate_facts(spark: SparkSession, location: str, table: str | None = None, d
     below the checkpoint folder) and return the latest version of each fact identity."""
     table = table or scratch_path(spark, "curated-facts")
     return curation.curate_facts(spark, read_warehouse(spark, location).facts, table, days_per_batch)
+
+
+def fact_history(spark: SparkSession, location: str, table: str | None = None) -> DataFrame:
+    """Write every version of each fact with its period (default: to a fresh folder below the checkpoint folder)
+    and return them; :func:`wardflow.streaming.history.facts_as_of` reads the facts of any time from there."""
+    return history.write_history(read_warehouse(spark, location).facts, table or scratch_path(spark, "fact-history"))
