@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from ..session import stage_table
 from .common import read_table, whole_text
-from .components import connected_components
+from ..operators.components import connected_components
 
 SHINGLE, BANDS, ROWS = 5, 20, 4
 #: Texts of a bucket, at most, that one round compares with all others there.

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from ..operators.skew import join_lookup
 from ..session import stage_table
 from .common import read_table, whole_text
-from .components import connected_components
+from ..operators.components import connected_components
 
 BITS, SHINGLE, RADIUS, SEED = 64, 3, 2, 42
 #: Fingerprints of one tree, at most. Shards of so few free bits that they can't hold more end the splitting.
