@@ -6,8 +6,8 @@ than anything clinical; callers can pass cohort-restricted facts (:func:`cohort_
 so that consent and study criteria also govern training.
 
 Training runs on MLlib (``GBTClassifier``): rows stay on the executors and only tree statistics
-reach the driver. The fitted :class:`~pyspark.ml.PipelineModel` carries its own feature casting and
-imputation, so a restored model scores raw fact rows.
+reach the driver. The fitted :class:`~pyspark.ml.PipelineModel` reads numbers and texts itself and knows
+what stands for missing ones, so a restored model scores raw fact rows.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import Imputer, SQLTransformer, VectorAssembler
+from pyspark.ml.feature import SQLTransformer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -81,12 +81,15 @@ def fever_rate_by_month(facts: DataFrame) -> DataFrame:
     )
 
 
-def split_rows(df: DataFrame, keys: Sequence[str], test_ratio: float = 0.30, seed: int = 42) -> DataFrame:
-    """Add ``part`` ('test' with probability ``test_ratio``, else 'train') from a seeded hash of
-    ``keys``: reproducible for a seed, independent of partitioning and re-execution, and computed
-    row by row without a shuffle."""
+def split_rows(df: DataFrame, keys: Sequence[str], test_ratio: float = 0.30, seed: int = 42, validation_ratio: float = 0.0) -> DataFrame:
+    """Add ``part`` ('test' with probability ``test_ratio``, 'validation' with ``validation_ratio``, else
+    'train') from a seeded hash of ``keys``: reproducible for a seed, independent of partitioning and
+    re-execution, and computed row by row without a shuffle. Rows with equal keys share a part."""
     bucket = F.pmod(F.xxhash64(F.lit(seed), *[F.col(k) for k in keys]), F.lit(1 << 30)).cast("double") / float(1 << 30)
-    return df.withColumn("part", F.when(bucket < test_ratio, F.lit("test")).otherwise(F.lit("train")))
+    part = F.when(bucket < test_ratio, F.lit("test"))
+    if validation_ratio:
+        part = part.when(bucket < test_ratio + validation_ratio, F.lit("validation"))
+    return df.withColumn("part", part.otherwise(F.lit("train")))
 
 
 def fever_split(facts: DataFrame, test_ratio: float = 0.30, seed: int = 42) -> DataFrame:
@@ -101,26 +104,39 @@ def fever_split(facts: DataFrame, test_ratio: float = 0.30, seed: int = 42) -> D
     return split_rows(labelled, ["_row"], test_ratio, seed).drop("_row")
 
 
+#: Categories of a text feature that trees tell apart, at most; the rarest others count as unseen ones.
+CATEGORIES = 500
+
+
+def category_index(train: DataFrame, feature: str) -> StringIndexerModel:
+    """Numbers the most frequent texts of a feature; NULLs, rare and unseen texts share one more number."""
+    counts = train.groupBy(F.col(feature).alias("text")).count().where("text is not null").orderBy(F.desc("count"), "text")
+    labels = [r["text"] for r in counts.limit(CATEGORIES).collect()] or [""]
+    return StringIndexerModel.from_labels(labels, feature, f"__i_{feature}", handleInvalid="keep")
+
+
 def build_pipeline(
-    features: Sequence[str] = FEATURES,
+    means: dict[str, float],
+    categories: Sequence[StringIndexerModel] = (),
     label: str = LABEL,
     seed: int = 42,
     max_iter: int = 20,
     max_depth: int = 3,
     max_bins: int = 1024,
     step_size: float = 0.3,
+    min_rows: int = 1,
+    validation: str | None = None,
 ) -> Pipeline:
-    """Cast features to double, impute missing values by the training mean, assemble, boost.
+    """Read numbers as double, missing ones as their mean, index texts, assemble, boost.
 
-    ``max_bins`` sits above the number of distinct temperatures, so the exact 38-degree cut is
-    available as a split candidate.
+    ``means`` names the number features, ``categories`` index the text features. ``validation`` names a boolean column:
+    its rows train nothing, and boosting ends when their loss no longer falls. ``max_bins`` sits above the number of
+    distinct temperatures, so the exact 38-degree cut is available as a split candidate. ``min_rows`` is the fewest training rows
+    that a leaf may rest on.
     """
-    casts = ", ".join(f"CAST(`{f}` AS DOUBLE) AS `__f_{f}`" for f in features)
-    cast = SQLTransformer(statement=f"SELECT *, {casts} FROM __THIS__")
-    raw = [f"__f_{f}" for f in features]
-    imputed = [f"__i_{f}" for f in features]
-    impute = Imputer(inputCols=raw, outputCols=imputed, strategy="mean")
-    assemble = VectorAssembler(inputCols=imputed, outputCol="__features", handleInvalid="keep")
+    numbers = "".join(f", COALESCE(NANVL(CAST(`{f}` AS DOUBLE), NULL), {mean!r}D) AS `__i_{f}`" for f, mean in means.items())
+    read = SQLTransformer(statement=f"SELECT *{numbers} FROM __THIS__")
+    inputs = [f"__i_{f}" for f in means] + [c.getOutputCol() for c in categories]
     gbt = GBTClassifier(
         featuresCol="__features",
         labelCol=label,
@@ -128,15 +144,27 @@ def build_pipeline(
         maxDepth=max_depth,
         maxBins=max_bins,
         stepSize=step_size,
+        minInstancesPerNode=min_rows,
         seed=seed,
     )
-    return Pipeline(stages=[cast, impute, assemble, gbt])
+    if validation:
+        gbt = gbt.setValidationIndicatorCol(validation)
+    return Pipeline(stages=[read, *categories, VectorAssembler(inputCols=inputs, outputCol="__features"), gbt])
+
 
+def train_classifier(train: DataFrame, features: Sequence[str] = FEATURES, label: str = LABEL, seed: int = 42, validation: str | None = None, **boosting) -> PipelineModel:
+    """Fit the boosted-tree pipeline on the training rows; text features become categories.
 
-def train_classifier(train: DataFrame, features: Sequence[str] = FEATURES, label: str = LABEL, seed: int = 42) -> PipelineModel:
-    """Fit the boosted-tree pipeline on the training rows."""
-    data = train.withColumn(label, F.col(label).cast("double"))
-    return build_pipeline(features, label, seed).fit(data)
+    ``boosting`` may set the other parameters of :func:`build_pipeline`. Rows where the column ``validation`` is true
+    only decide the number of boosting steps.
+    """
+    data, types = train.withColumn(label, F.col(label).cast("double")), dict(train.dtypes)
+    known = data.where(~F.col(validation)) if validation else data
+    texts = [f for f in features if types[f] == "string"]
+    numbers = [f for f in features if f not in texts]
+    means = known.agg(*[F.avg(F.nanvl(F.col(f).cast("double"), F.lit(None))).alias(f) for f in numbers]).first().asDict() if numbers else {}
+    means = {f: 0.0 if mean is None else mean for f, mean in means.items()}  # a number that no row has tells nothing
+    return build_pipeline(means, [category_index(known, f) for f in texts], label, seed, validation=validation, **boosting).fit(data)
 
 
 def persist_model(model: PipelineModel, path: str) -> None:

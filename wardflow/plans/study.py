@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import cohort as C
-from ..session import stage_table
+from ..operators import selectors
+from ..session import scratch_path, stage_table
 from ..sources.warehouse import Warehouse, read_warehouse, registry_of
-from . import reports, tables
+from . import admission, funnels, release, reports, tables
 from .catalog import Catalog
 
 DEFAULT_START = "2023-01-01"
@@ -253,3 +254,45 @@ disclosure_risk = _report(
     "Combinations of age band, sex and short postcode shared by fewer than five study patients.",
     "disclosure_risk",
 )
+
+
+def patient_funnel_windows(spark: SparkSession, location: str, first="2021-01-01", last="2024-12-01", path: str | None = None, registry=None) -> DataFrame:
+    """Write the funnel's monthly summary (default: to a fresh folder below the checkpoint folder) and estimate cases
+    and patients after each cohort step for every run of months between those of ``first`` and ``last``."""
+    wh, path = read_warehouse(spark, location), path or scratch_path(spark, "funnel-summary")
+    end = spark.range(1).select(F.add_months(F.lit(last).cast("date"), 1).cast("timestamp_ntz") - F.expr("interval 1 microsecond")).first()[0]
+    funnels.funnel_summary(C.flag_cohort(wh, criteria(wh, first, end, registry))).write.parquet(path)
+    return funnels.read_funnel_windows(spark, path, first, last)
+
+
+def safe_release(spark: SparkSession, location: str, start=DEFAULT_START, end=DEFAULT_END, least: int = 5, target: str | None = None, registry=None) -> DataFrame:
+    """Size up all levels of age, postcode and sex, and write the encounter table at the finest safe one to ``target``
+    (default: a fresh folder below the checkpoint folder). If no level is safe, nothing is written."""
+    cohort, facts, catalog = _cohort_and_facts(spark, location, start, end, registry)
+    places = tables.encounter_table(cohort, facts, catalog, ["demographics"]).select("encounter_num", "patient_num", "plz_kurz")
+    levels = release.level_sizes(cohort.join(places, ["encounter_num", "patient_num"]), least)
+    for level in levels:
+        if level["released"]:
+            table = tables.encounter_table(cohort, facts, catalog)
+            release.generalised(table, cohort, level).write.parquet(target or scratch_path(spark, "released-encounters"))
+    return spark.createDataFrame(levels, f"{release.SCHEMA}, n_combinations bigint, min_patients bigint, released boolean")
+
+
+def code_set_usage(spark: SparkSession, location: str, registry=None) -> DataFrame:
+    """What each code of the study definition selects in the whole fact table, to check the definition against it."""
+    wh = read_warehouse(spark, location)
+    crit = criteria(wh, registry=registry)
+    sets = ("diagnosis_prefixes", "complaint_prefixes", "listed_complaints", "listed_diagnoses")
+    rows = [(name, prefix) for name in sets for prefix in getattr(crit, name)]
+    return selectors.code_set_usage(wh.facts, spark.createDataFrame(rows, "code_set string, prefix string"))
+
+
+def admission_model(spark: SparkSession, location: str, start="2021-01-01", end="2024-12-31", features: Sequence[str] = admission.FEATURES, path: str | None = None, seed: int = 42, registry=None) -> DataFrame:
+    """Learn to predict admission from the window's cases that pass the consent and age steps, persist the model
+    (default: to a fresh folder below the checkpoint folder) and score all cases with it."""
+    wh = read_warehouse(spark, location)
+    crit = criteria(wh, start, end, registry)
+    adults = stage_table(spark, C.flag_cohort(wh, crit).where("passes_age").select(*C.BASE_COLUMNS), "adult-cases")
+    cases = admission.admission_cases(adults, wh.facts, Catalog(crit.registry), features)
+    split = stage_table(spark, admission.split_patients(cases, seed=seed), "admission-cases")
+    return admission.train_admission_model(split, path or scratch_path(spark, "admission-model"), features, seed)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import cohort as C
-from ..operators import patients
+from ..operators import patients, selectors
 from ..session import checkpoint_dir, scratch_path
 from ..sources.query import run_query as _run_query
 from ..sources.warehouse import load_warehouse as _load_warehouse
@@ -113,6 +113,11 @@ def unmapped_cases(spark: SparkSession, location: str, start=DEFAULT_START, end=
     return quality.unmapped_cases(C.case_identifiers(wh, base, registry_of(wh, registry)), base)
 
 
+def concept_tree_counts(spark: SparkSession, location: str) -> DataFrame:
+    """Codes, facts, encounters and patients under every node of the code hierarchy."""
+    return selectors.concept_tree_counts(read_warehouse(spark, location).facts)
+
+
 def linked_patients(spark: SparkSession, location: str) -> DataFrame:
     """Groups of patient numbers that denote one person."""
     return patients.linked_patients(read_warehouse(spark, location))
