@@ -17,7 +17,7 @@ def ordinary():
     return DRAW.choices(PLAIN, k=DRAW.randint(5, 60))
 
 
-def test_toxicity_finds_single_words():
+def test_toxicity_finds_single_words(spark):
     texts, labels = [], []
     for k in range(600):
         words = ordinary()
@@ -25,11 +25,19 @@ def test_toxicity_finds_single_words():
             words.insert(DRAW.randint(0, len(words)), DRAW.choice(RUDE))
         texts.append(" ".join(words))
         labels.append(int(k % 5 == 0))
-    model = toxicity.fit(texts[:400], labels[:400])
+    sample = spark.createDataFrame([(k, t, y) for k, (t, y) in enumerate(zip(texts, labels))], "doc_id long, text string, y int").repartition(3)
+    model = toxicity.fit(sample.where("doc_id < 400"))
     hits = [(model.score(t) >= 0.5) == bool(y) for t, y in zip(texts[400:], labels[400:])]
     assert np.mean(hits) > 0.97 and 0 <= model.score("") < 0.5
 
 
+@pytest.mark.parametrize("toxic", [0, 1, 2, 20])
+def test_toxicity_learns_from_few_or_equal_labels(spark, documents, toxic):
+    rows = [(k, f"{' '.join(ordinary())} {'blorgh ' * 9 * (k < toxic)}") for k in range(20)] + [(None, None), (50, "")]
+    labels = spark.createDataFrame([(k, int(k < toxic)) for k in range(20)] + [(50, None)], "doc_id long, toxic int")
+    assert toxicity.without_toxic(documents(rows), labels).count() == (0 if toxic == 20 else 22)
+
+
 def test_quality_tells_junk_from_prose(spark, documents):
     junk = lambda: [w.upper() + "!!" for w in ordinary()] if DRAW.random() < 0.5 else [DRAW.choice(PLAIN)] * 30
     rows = [(k, " ".join(junk() if k % 4 == 0 else ordinary())) for k in range(500)]

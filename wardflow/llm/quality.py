@@ -116,15 +116,21 @@ def fit(texts: list[str], labels: list[int], cost: float = 1.0, passes: int = 8)
     return SupportVectors(w * ratios, ratios, slope, shift)
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int) -> tuple[list[str], list[int]]:
-    """At most ``rows`` labelled texts outside the held-out fifth, spread evenly over the labels.
+def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, rows: int) -> DataFrame:
+    """``doc_id``, ``text`` and ``y`` of at most ``rows`` labelled documents outside the held-out fifth, spread evenly
+    over the labels.
 
     Documents with contradicting labels teach nothing, nor do NULL labels; repeated documents count once.
     """
     known = labels.select("doc_id", F.col(label).cast("int").alias("y")).where(F.col("y").isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
     known = known.groupBy("doc_id").agg(F.min("y").alias("y"), F.max("y").alias("most")).where("y = most").drop("most")
     chosen = F.broadcast(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows))
-    found = docs.select("doc_id", whole_text().alias("text")).join(chosen, "doc_id").dropDuplicates(["doc_id"]).orderBy("doc_id").collect()
+    return docs.select("doc_id", whole_text().alias("text")).join(chosen, "doc_id").dropDuplicates(["doc_id"])
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int) -> tuple[list[str], list[int]]:
+    """The labelled texts of :func:`labelled_texts` and their labels."""
+    found = labelled_texts(docs, labels, label, rows).orderBy("doc_id").collect()
     return [r["text"] for r in found], [r["y"] for r in found]
 
 

@@ -9,19 +9,21 @@ curve, fitted to texts that the dictionaries have not seen, turns it into a scor
 from __future__ import annotations
 
 import string
-from collections import Counter
 from dataclasses import dataclass
 from functools import lru_cache
-from math import log
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
+from ..session import stage_table
 from .common import read_table, whole_text
-from .quality import labelled_sample, logistic_curve, score_texts, scorer
+from .quality import labelled_texts, logistic_curve, score_texts, scorer
 
-#: Labelled texts to learn from, at most; a few tens of megabytes on the driver.
+#: Labelled texts to learn from, at most. They stay on the executors.
 TRAINING_ROWS = 12_000
 #: Bytes of a dictionary, at most.
 DICTIONARY_BYTES = 30_000
@@ -84,45 +86,61 @@ class CompressionClassifier:
         return float(1 / (1 + np.exp(-np.clip(margin, -30, 30))))
 
 
-def train_dictionaries(texts: list[str], labels: list[int]) -> tuple[bytes, bytes]:
-    """Contents of the toxic and of the ordinary dictionary, the most telling words last.
+def _followed(batches):
+    """Each word of a text with the word before it, lower-case; the first word follows the empty one."""
+    for batch in batches:
+        for text, y in zip(batch.column("text").to_pylist(), batch.column("y").to_pylist(), strict=True):
+            words = text.lower().split()
+            pairs = sorted(set(zip(words, ["", *words])))
+            if pairs:
+                word, before = zip(*pairs)
+                yield pa.RecordBatch.from_arrays([pa.array(word), pa.array(before), pa.array([y] * len(pairs), pa.int32())], ["word", "before", "y"])
 
-    A word counts once for each word that it follows, so copies of a text do not make its words typical.
+
+def train_dictionaries(sample: DataFrame) -> tuple[bytes, bytes]:
+    """Contents of the toxic and of the ordinary dictionary, the most telling words last, from rows ``text, y``.
+
+    A word counts once for each word that it follows, so copies of a text do not make its words typical. Spark
+    counts; only the words that make the dictionaries reach the driver.
+    """
+    pairs = sample.select("text", "y").mapInArrow(_followed, "word string, before string, y int").distinct()
+    counts = pairs.groupBy("word").agg(F.count_if(F.col("y") == 1).alias("toxic"), F.count_if(F.col("y") == 0).alias("ordinary"))
+    counts = stage_table(sample.sparkSession, counts, "word-counts")
+    toxic, ordinary = (max(1, n or 0) for n in counts.agg(F.sum("toxic"), F.sum("ordinary")).first())
+    ratio = F.col("toxic") / toxic / ((F.col("ordinary") + 1) / ordinary)
+    evidence = F.col("toxic") * F.log(ratio)
+    telling = counts.where((F.col("toxic") > 0) & (ratio > 3) & (evidence >= EVIDENCE)).orderBy(evidence.desc(), F.desc("word"))
+    common = counts.where("ordinary > 0").orderBy(F.desc("ordinary"), F.desc("word"))
+    # More words than a dictionary has bytes cannot matter.
+    lists = ([r.word for r in reversed(words.select("word").limit(n).collect())] for words, n in ((telling, DICTIONARY_BYTES), (common, 5000)))
+    return tuple(" ".join(words).encode()[-DICTIONARY_BYTES:] for words in lists)
+
+
+def fit(sample: DataFrame) -> CompressionClassifier:
+    """Train on rows ``doc_id, text, y``: the dictionaries on three quarters of each class, the curve on the rest. A class
+    of fewer than four texts serves for both. With one class only, every text scores for it.
+
+    ``sample`` is read several times; pass a written table. No text reaches the driver.
     """
-    number, found = {"": 0}, ([], [])
-    for text, label in zip(texts, labels, strict=True):
-        words = text.lower().split()
-        ids = np.fromiter((number.setdefault(w, len(number)) for w in words), np.int64, len(words))
-        found[label].append(np.r_[0, ids[:-1]][: len(ids)] << 32 | ids)
-    names = list(number)
-    seen = []
-    for pairs in found:
-        ids, counts = np.unique(np.unique(np.concatenate(pairs)) & 0xFFFFFFFF, return_counts=True)
-        seen.append(Counter(dict(zip((names[i] for i in ids), counts.tolist(), strict=True))))
-    ordinary, toxic = (max(1, c.total()) for c in seen)
-    evidence = {w: n * log(r) for w, n in seen[1].items() if (r := n / toxic / ((seen[0][w] + 1) / ordinary)) > 3}
-    typical = sorted((w for w, e in evidence.items() if e >= EVIDENCE), key=lambda w: (evidence[w], w))
-    common = sorted(seen[0], key=lambda w: (seen[0][w], w))[-5000:]
-    return tuple(" ".join(words).encode()[-DICTIONARY_BYTES:] for words in (typical, common))
-
-
-def fit(texts: list[str], labels: list[int]) -> CompressionClassifier:
-    """Train the dictionaries on three quarters of the texts and the curve on the rest."""
-    y = np.array(labels)
-    if len(set(labels)) < 2:
-        return CompressionClassifier(b"", b"", 0.0, 5.0 if 1 in labels else -5.0)
-    kept = np.ones(len(y), bool)
-    for label in (0, 1):
-        kept[np.flatnonzero(y == label)[::4]] = False
-    part = lambda mask, what: [v for v, k in zip(what, mask, strict=True) if k]
-    toxic, ordinary = train_dictionaries(part(kept, texts), part(kept, labels))
-    highest = np.array([savings(toxic, ordinary).highest(t) for t in part(~kept, texts)])
-    return CompressionClassifier(toxic, ordinary, *logistic_curve(highest, y[~kept]))
+    place = F.row_number().over(Window.partitionBy("y").orderBy("doc_id"))
+    size = F.count("*").over(Window.partitionBy("y"))
+    dealt = sample.select("text", "y", (place % 4 == 1).alias("rest"), (size < 4).alias("few"))
+    classes = {r.y for r in sample.select("y").distinct().collect()}
+    if len(classes) < 2:
+        return CompressionClassifier(b"", b"", 0.0, 5.0 if 1 in classes else -5.0)
+    toxic, ordinary = train_dictionaries(dealt.where("few or not rest"))
+
+    @F.pandas_udf("double")
+    def highest(texts: pd.Series) -> pd.Series:
+        return texts.map(savings(toxic, ordinary).highest).astype(float)
+
+    found = dealt.where("few or rest").select("y", highest("text").alias("saving")).collect()  # two numbers a text
+    return CompressionClassifier(toxic, ordinary, *logistic_curve(np.array([r.saving for r in found]), np.array([r.y for r in found])))
 
 
 def classifier(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> CompressionClassifier:
     """Learn from the ``toxic`` labels of at most ``rows`` documents outside the held-out fifth."""
-    return fit(*labelled_sample(docs, labels, "toxic", rows))
+    return fit(stage_table(docs.sparkSession, labelled_texts(docs, labels, "toxic", rows), "toxic-labels"))
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.5, rows: int = TRAINING_ROWS) -> DataFrame:
