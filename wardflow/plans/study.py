@@ -16,7 +16,7 @@ from ..operators import cohort as C
 from ..operators import selectors
 from ..session import scratch_path, stage_table
 from ..sources.warehouse import Warehouse, read_warehouse, registry_of
-from . import admission, funnels, release, reports, tables
+from . import admission, controls, funnels, release, reports, tables
 from .catalog import Catalog
 
 DEFAULT_START = "2023-01-01"
@@ -296,3 +296,12 @@ def admission_model(spark: SparkSession, location: str, start="2021-01-01", end=
     cases = admission.admission_cases(adults, wh.facts, Catalog(crit.registry), features)
     split = stage_table(spark, admission.split_patients(cases, seed=seed), "admission-cases")
     return admission.train_admission_model(split, path or scratch_path(spark, "admission-model"), features, seed)
+
+
+def matched_controls(spark: SparkSession, location: str, start=DEFAULT_START, end=DEFAULT_END, most: int = 3, registry=None) -> DataFrame:
+    """Up to ``most`` comparable emergency cases for each study case, from patients outside the study who pass its
+    consent and age steps."""
+    wh = read_warehouse(spark, location)
+    flagged = stage_table(spark, C.flag_cohort(wh, criteria(wh, start, end, registry)).where("passes_age"), "adult-cases")
+    cases = C.study_cohort_of(flagged)
+    return controls.matched_controls(cases, flagged.join(cases.select("patient_num").distinct(), "patient_num", "left_anti"), most)

@@ -25,7 +25,7 @@ from ..sources.warehouse import load_warehouse as _load_warehouse
 from ..sources import files
 from ..sources.warehouse import read_warehouse, registry_of
 from ..streaming import curation, history
-from . import extract, fever, indicators, quality, updates
+from . import controls, extract, fever, indicators, quality, updates
 from .study import DEFAULT_END, DEFAULT_START, criteria, study_cohort_for
 
 
@@ -118,6 +118,11 @@ def concept_tree_counts(spark: SparkSession, location: str) -> DataFrame:
     return selectors.concept_tree_counts(read_warehouse(spark, location).facts)
 
 
+def comorbidity_pairs(spark: SparkSession, location: str) -> DataFrame:
+    """Diagnosis categories that occur together in patients, with how much more often than by chance."""
+    return controls.comorbidity_pairs(read_warehouse(spark, location).facts)
+
+
 def linked_patients(spark: SparkSession, location: str) -> DataFrame:
     """Groups of patient numbers that denote one person."""
     return patients.linked_patients(read_warehouse(spark, location))
