@@ -100,13 +100,19 @@ def extract_tables(
 
 
 def source_state(wh: Warehouse) -> str:
-    """A fingerprint of the files behind a warehouse: their paths, lengths and times of change."""
-    spark, digest = wh.facts.sparkSession, hashlib.sha1()
-    for name, df in sorted(wh.by_name().items()):
-        digest.update(name.encode())
-        for path in sorted(df.inputFiles()):
-            digest.update(f"{path} {files.version(spark, path)}".encode())
-    return digest.hexdigest()
+    """A fingerprint of the files behind a warehouse: their paths, lengths and times of change. Spark lists the folders
+    in parallel and adds the files up; none is opened."""
+    listed = set()
+    for df in wh.by_name().values():
+        folders: dict[str, list[str]] = {}
+        for path in df.inputFiles():
+            folders.setdefault(path.rsplit("/", 1)[0], []).append(path)
+        listed |= {paths[0] if len(paths) == 1 else folder for folder, paths in folders.items()}
+    if not listed:
+        return ""
+    found = wh.facts.sparkSession.read.format("binaryFile").load(sorted(listed))
+    file = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    return ":".join(map(str, found.agg(F.count("*"), F.sum(file)).first()))
 
 
 def _run_key(criteria: C.CohortCriteria, features: Sequence[str] | None, tag: str, source: str) -> str:

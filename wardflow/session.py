@@ -66,8 +66,14 @@ def checkpoint_dir(spark: SparkSession, default: str | None = None) -> str:
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A fresh, run-unique path below the shared checkpoint folder."""
-    return f"{checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+    """A fresh path in a new folder below the shared checkpoint folder. What is written there may hold patients'
+    data; the folder is deleted when the application ends."""
+    folder = f"{checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.mkdirs(path)
+    fs.deleteOnExit(path)
+    return f"{folder}/{name}"
 
 
 def stage_table(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
@@ -77,13 +83,10 @@ def stage_table(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     ``DataFrame.checkpoint()`` would compute the rows twice without a cache.
 
     Without a configured checkpoint folder the rows stay lazy: a machine-local fallback would
-    break on a cluster, and the result is the same. The written table may hold patients' data and
-    is deleted when the application ends.
+    break on a cluster, and the result is the same.
     """
     if not (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()):
         return df
     path = scratch_path(spark, name)
     df.write.parquet(path)
-    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(folder)
     return spark.read.parquet(path)

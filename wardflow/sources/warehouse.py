@@ -132,7 +132,8 @@ def load_warehouse(
     Accepted rows (every mandatory column non-NULL) go to ``<target>/<name>``; rejected rows go to
     ``<target>/_quarantine/<name>``. Both writes replace earlier contents, so a rerun gives the same
     tables. Nothing is deduplicated or altered. Returns one row per table with
-    ``rows_read``, ``rows_written`` and ``rows_rejected``, counted from the written tables.
+    ``rows_read``, counted in the source, and ``rows_written`` and ``rows_rejected``, counted in the written tables;
+    a lost row would show as a difference.
     """
     results = []
     for name, df in source.by_name().items():
@@ -144,7 +145,7 @@ def load_warehouse(
         typed.filter(~ok).write.mode("overwrite").format(fmt).save(rejected_path)
         written = spark.read.format(fmt).load(accepted_path).count()
         rejected = spark.read.format(fmt).load(rejected_path).count()
-        results.append((name, written + rejected, written, rejected))
+        results.append((name, df.count(), written, rejected))
     return spark.createDataFrame(
         results, "table_name string, rows_read bigint, rows_written bigint, rows_rejected bigint"
     )
