@@ -6,7 +6,8 @@ and each of its signature's components keeps the earliest event it gets. Two com
 the weighted Jaccard similarity says. The weight axis is split into blocks 0-1, 1-2, 2-4, 4-8 and so on, and a
 process stops once it can no longer improve the signature, so heavy shingles cost little more than others.
 
-Bands of the signature propose pairs; their exact similarity, the shared part of both bags, decides.
+Bands of the signature propose pairs; their exact similarity, the shared part of both bags, decides. Where the texts
+of a bucket then still lie in several components, their rarest shingles show which pairs could be similar after all.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..session import stage_table
@@ -25,8 +26,6 @@ from .common import read_table, whole_text
 from ..operators.components import connected_components
 
 SHINGLE, BANDS, ROWS = 5, 20, 4
-#: Texts of a bucket, at most, that one round compares with all others there.
-LEADERS = 64
 CACHE_WORDS = 1_000_000
 
 
@@ -145,30 +144,46 @@ def _spanning(members: DataFrame, found: DataFrame) -> DataFrame:
     return placed.join(several.select("bucket"), "bucket")
 
 
-def _link_rest(members: DataFrame, texts: DataFrame, edges: DataFrame, compared: DataFrame, least: float) -> DataFrame:
-    """Components once every pair of texts that share a bucket is compared or in one component.
+def _bags(batches):
+    """Every distinct shingle of each text with its weight and that of the whole text."""
+    for batch in batches:
+        bags = [shingles(t) for t in batch.column(1).to_pylist()]
+        spread = lambda values: np.repeat(values, [len(h) for h, _ in bags]).astype(np.int64)
+        columns = [spread(batch.column(0).to_numpy()), np.concatenate([h for h, _ in bags]).view(np.int64), np.concatenate([w for _, w in bags]).astype(np.int64), spread([w.sum() for _, w in bags])]
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["node", "shingle", "weight", "size"])
+
 
-    In each round some leaders of each bucket, from its smallest components, meet the bucket's texts of other
-    components and then leave it. A round's pairs grow with the rows of its buckets, not with their square, and
-    buckets of one component are done, so a large group of copies costs no more rounds.
+def _rest(spanning: DataFrame, texts: DataFrame, least: float) -> DataFrame:
+    """All pairs of texts in different components that can be ``least`` similar.
+
+    Each text lists its shingles from the rarest to the most frequent. What two texts share starts with their first
+    common shingle, so the rest of either list bounds it. A pair whose bound is too low at a common shingle is no link;
+    texts of a large group that all have a few words of their own are set apart this way without being compared.
     """
+    spark, placed = texts.sparkSession, spanning.select("node", "component").distinct()
+    bags = placed.join(texts, "node").select("node", "text").mapInArrow(_bags, "node long, shingle long, weight long, size long")
+    bags = stage_table(spark, bags, "shingles")
+    shared = bags.join(bags.groupBy("shingle").count().where("count > 1"), "shingle")
+    text = Window.partitionBy("node").orderBy(F.desc("count"), F.desc("shingle"))  # running sums from here count what is left
+    left = shared.withColumn("left", F.sum("weight").over(text)).where(F.col("left") >= least * F.col("size") - 1e-6)
+    left = stage_table(spark, left.select("node", "shingle", "size", "left").join(placed, "node"), "rare")
+    side = lambda k: left.select("shingle", *[F.col(c).alias(f"{c}_{k}") for c in ("node", "size", "left", "component")])
+    bound = (1 + least) * F.least("left_a", "left_b") >= least * (F.col("size_a") + F.col("size_b")) - 1e-6
+    a, b = side("a"), side("b")
+    fits = (a.shingle == b.shingle) & (F.col("node_a") < F.col("node_b")) & (F.col("component_a") != F.col("component_b")) & bound
+    return a.join(b, fits).select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
+
+
+def _link_rest(members: DataFrame, texts: DataFrame, edges: DataFrame, least: float) -> DataFrame:
+    """Components once no two texts of a bucket can be similar but in different components."""
     spark = members.sparkSession
-    while True:
-        found = stage_table(spark, connected_components(edges), "components")
-        members = stage_table(spark, _spanning(members, found), "spanning")
-        if members.isEmpty():
-            return found
-        sizes = members.groupBy("bucket", "component").agg(F.count("*").alias("size"))
-        first = F.min(F.struct("size", "component", "node")).alias("first")
-        leaders = members.join(sizes, ["bucket", "component"]).groupBy("bucket", F.pmod(F.xxhash64("node"), F.lit(LEADERS))).agg(first)
-        leaders = stage_table(spark, leaders.select("bucket", F.col("first.node").alias("leader"), F.col("first.component").alias("own")), "leaders")
-        met = members.join(leaders, "bucket").where("component <> own")
-        new = met.select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct()
-        new = stage_table(spark, new.join(compared, ["a", "b"], "left_anti"), "pairs")
-        # Known components go on as flat stars, which settle at once.
-        edges = stage_table(spark, found.select("node", "component").union(_verified(new, texts, least)).toDF("a", "b"), "edges")
-        compared = compared.union(new)
-        members = members.join(leaders.select("bucket", F.col("leader").alias("node")), ["bucket", "node"], "left_anti").select("bucket", "node")
+    found = stage_table(spark, connected_components(edges), "components")
+    spanning = stage_table(spark, _spanning(members, found), "spanning")
+    if spanning.isEmpty():
+        return found
+    more = _verified(stage_table(spark, _rest(spanning, texts, least), "pairs"), texts, least)
+    # Known components go on as flat stars, which settle at once.
+    return connected_components(found.select("node", "component").union(more).toDF("a", "b"))
 
 
 def _placed(docs: DataFrame, least: float) -> DataFrame:
@@ -195,7 +210,7 @@ def _placed(docs: DataFrame, least: float) -> DataFrame:
     apart = pairs.join(nearest, ["a", "b"], "left_anti").join(label("a"), "a", "left").join(label("b"), "b", "left")
     apart = apart.where(~F.coalesce(F.col("in_a") == F.col("in_b"), F.lit(False))).select("a", "b")
     more = stage_table(spark, _verified(apart, texts, least), "edges")
-    found = _link_rest(members, texts, found.select("node", "component").union(more).toDF("a", "b"), pairs, least)
+    found = _link_rest(members, texts, found.select("node", "component").union(more).toDF("a", "b"), least)
     placed = rows.select("doc_id", "node").join(found, "node", "left").select("doc_id", F.col("node").alias("text_id"), F.coalesce("component", "node").alias("component"))
     return stage_table(spark, placed, "placed")
 
