@@ -293,12 +293,13 @@ def cut_repeated(docs: DataFrame, length: int = 200) -> DataFrame:
 
 
 def without_repeated(docs: DataFrame, length: int = 200) -> DataFrame:
-    """``docs`` with repeated passages cut out of ``text`` and ``n_chars`` set anew; texts that had nothing
-    else go. Characters that a cut splits are dropped."""
-    cut = cut_repeated(docs, length)
+    """``docs`` with repeated passages cut out of ``text`` and ``n_chars``, if there is one, set anew; texts that had
+    nothing else go. Characters that a cut splits are dropped. Other columns may have any names."""
+    cut = cut_repeated(docs.select("doc_id", "text", F.struct(*docs.columns).alias("doc")), length)
     text = F.when(F.col("_spans") == 0, F.col("text")).otherwise(F.regexp_replace(F.make_valid_utf8(F.col("_kept").cast("string")), "�", ""))
-    kept = cut.where((F.col("_spans") == 0) | (F.length("_kept") > 0)).withColumn("text", text)
-    return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    kept = cut.where((F.col("_spans") == 0) | (F.length("_kept") > 0)).select("doc", text.alias("text"))
+    made = {"text": F.col("text")} | {f.name: F.length("text").cast(f.dataType) for f in docs.schema if f.name == "n_chars"}
+    return kept.select(*[made.get(c, F.col("doc")[c]).alias(c) for c in docs.columns])
 
 
 def deduplicated_passages(spark: SparkSession, location: str, length: int = 200) -> DataFrame:
