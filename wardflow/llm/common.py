@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -28,6 +29,16 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
         return f.read()
 
 
+@lru_cache(maxsize=1)
+def kept_by_worker(make, *about):
+    """``make(*about)``, kept for later tasks of the same Python worker.
+
+    Workers outlive the stages of a job. Each keeps only the value that it was asked for last, so that the word caches
+    of different operators do not add up in its memory.
+    """
+    return make(*about)
+
+
 def held_out(doc_id: Column) -> Column:
     """True for the fifth of the documents that no model may learn from (NULL ids: false)."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0, F.lit(False))

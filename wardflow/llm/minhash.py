@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..session import stage_table
-from .common import read_table, whole_text
+from .common import kept_by_worker, read_table, whole_text
 from ..operators.components import connected_components
 
 SHINGLE, BANDS, ROWS = 5, 20, 4
@@ -36,17 +36,12 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ x >> np.uint64(31)
 
 
-@lru_cache(maxsize=1)
-def _known_words() -> dict[str, int]:
-    return {}
-
-
 def shingles(text: str) -> tuple[np.ndarray, np.ndarray]:
     """The distinct hashed shingles of a whole text and how often each occurs.
 
     Words are lower-case runs between white space. A text of one to four words is one shingle.
     """
-    known, words = _known_words(), text.lower().split()
+    known, words = kept_by_worker(dict), text.lower().split()
     if len(known) > CACHE_WORDS:
         known.clear()
     for word in set(words).difference(known):

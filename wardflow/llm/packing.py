@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import bisect
 from collections import Counter, defaultdict
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -24,7 +23,7 @@ from tokenizers import Tokenizer
 
 from ..session import stage_table
 from .bpe import PairMerger, slices
-from .common import number_rows, read_table, tokenizer_file, whole_text
+from .common import kept_by_worker, number_rows, read_table, tokenizer_file, whole_text
 
 #: How lower-case word vocabularies split a text before merging; white space is dropped.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -72,12 +71,6 @@ class WordEncoder:
         ]
 
 
-@lru_cache(maxsize=1)
-def encoder_for(spec: str) -> WordEncoder:
-    """The worker's encoder; later tasks go on with the words it knows."""
-    return WordEncoder(spec)
-
-
 def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
     """Encode whole texts, end each with ``end_id``, and cut those longer than ``capacity``.
 
@@ -89,7 +82,7 @@ def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = 2048, end_id:
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches):
-        encoder = encoder_for(shared.value)
+        encoder = kept_by_worker(WordEncoder, shared.value)
         for batch in batches:
             doc_ids, texts = batch.column(0).to_pylist(), batch.column(1).to_pylist()
             for a, b in slices(texts):

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import string
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -20,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..session import stage_table
-from .common import read_table, whole_text
+from .common import kept_by_worker, read_table, whole_text
 from .quality import labelled_texts, logistic_curve, score_texts, scorer
 
 #: Labelled texts to learn from, at most. They stay on the executors.
@@ -33,7 +32,7 @@ EVIDENCE = 15.0
 #: single short word; it does not search the last bytes of its input, hence the closing.
 OPENING, CLOSING = b"\n\x01\x02\x03\x04\x05\x06\x07\x080123456789ABCDEFGHIJKLMN\n", b" \n~~~~~~~~"
 MARKS = string.punctuation
-CACHE_WORDS = 1_000_000
+CACHE_WORDS = 500_000
 
 
 class WindowSavings:
@@ -68,12 +67,6 @@ class WindowSavings:
         return max(map(known.__getitem__, words), default=0.0)
 
 
-@lru_cache(maxsize=2)
-def savings(toxic: bytes, ordinary: bytes) -> WindowSavings:
-    """The worker's compressors; later tasks go on with the words they know."""
-    return WindowSavings(toxic, ordinary)
-
-
 @dataclass
 class CompressionClassifier:
     toxic: bytes
@@ -82,7 +75,7 @@ class CompressionClassifier:
     shift: float
 
     def score(self, text: str) -> float:
-        margin = self.slope * savings(self.toxic, self.ordinary).highest(text) + self.shift
+        margin = self.slope * kept_by_worker(WindowSavings, self.toxic, self.ordinary).highest(text) + self.shift
         return float(1 / (1 + np.exp(-np.clip(margin, -30, 30))))
 
 
@@ -132,7 +125,7 @@ def fit(sample: DataFrame) -> CompressionClassifier:
 
     @F.pandas_udf("double")
     def highest(texts: pd.Series) -> pd.Series:
-        return texts.map(savings(toxic, ordinary).highest).astype(float)
+        return texts.map(kept_by_worker(WindowSavings, toxic, ordinary).highest).astype(float)
 
     found = dealt.where("few or rest").select("y", highest("text").alias("saving")).collect()  # two numbers a text
     return CompressionClassifier(toxic, ordinary, *logistic_curve(np.array([r.saving for r in found]), np.array([r.y for r in found])))
