@@ -104,3 +104,10 @@ def test_a_dominant_encounter_is_spread_and_keeps_its_winner(spark):
             spark.conf.set(key, value)
     assert sum(sizes) == 18_000 and len(sizes) > 4 and max(sizes) < 9_000
     assert sorted(map(tuple, table)) == [(1, 17_999), (20, 20)]
+
+
+def test_even_a_small_cohort_is_not_broadcast_with_its_parts(spark):
+    """The keys are many times the cohort's rows, which Spark's estimate of their size leaves out."""
+    joined = facts_of_cohort(facts(spark, fact(1, 7, "CEDIS:003"), fact(2, 8, "CEDIS:003")), cohort(spark, (1, 7, 40)), F.lit(True))
+    assert [r.encounter_num for r in joined.collect()] == [1]
+    assert "BroadcastExchange" not in joined._jdf.queryExecution().executedPlan().toString()

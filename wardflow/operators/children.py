@@ -30,11 +30,12 @@ def facts_of_cohort(facts: DataFrame, cohort: DataFrame, selector: Column, sprea
     """Facts matching ``selector`` whose encounter belongs to the cohort.
 
     The selector is applied before the semi join so that Catalyst pushes it into the scan. The join's keys are
-    the encounter and one of ``spread`` parts that the fact's day falls into.
+    the encounter and one of ``spread`` parts that the fact's day falls into. They are always shuffled: Spark sizes
+    them up before they are multiplied by the parts, and would broadcast far more than fits into the driver.
     """
     part = F.coalesce(F.pmod(F.unix_date(F.to_date("start_date")), F.lit(spread)), F.lit(0)).alias("_part")
     keys = cohort_encounters(cohort).select("encounter_num", F.explode(F.sequence(F.lit(0), F.lit(spread - 1))).alias("_part"))
-    return facts.where(selector).select("*", part).join(keys, ["encounter_num", "_part"], "left_semi").select(*facts.columns)
+    return facts.where(selector).select("*", part).join(keys.hint("merge"), ["encounter_num", "_part"], "left_semi").select(*facts.columns)
 
 
 def anchors_with_siblings(
