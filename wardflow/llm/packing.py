@@ -41,7 +41,7 @@ class WordEncoder:
     def __init__(self, spec: str):
         self.merger, self.library = PairMerger(spec), Tokenizer.from_str(spec)
         self.pattern = regex.compile(WORD_PATTERN)
-        self.unusual = regex.compile("|".join(["[\x1c-\x1f]", *map(regex.escape, self.merger.special)]))
+        self.unusual = ["\x1c", "\x1d", "\x1e", "\x1f", *self.merger.special]
         self.known: dict[str, bytes] = {}
 
     def _whole(self, text: str) -> bytes:
@@ -51,24 +51,30 @@ class WordEncoder:
         normal = self.library.normalizer.normalize_str(" ".join(words)).split(" ")
         if len(normal) != len(words):
             return [self._whole(w) for w in words]
-        found = [self.pattern.findall(w) for w in normal]
-        ids, sizes = self.merger.merge([t.encode() for f in found for t in f])
-        last = np.r_[0, np.cumsum(sizes)][np.cumsum([0, *map(len, found)])].tolist()
+        tokens, ends = [], [0]
+        for w in normal:
+            if w.isascii() and w.isalpha():  # as the pattern finds it
+                tokens.append(w)
+            else:
+                tokens += self.pattern.findall(w)
+            ends.append(len(tokens))
+        ids, sizes = self.merger.merge([t.encode() for t in tokens])
+        last = np.r_[0, np.cumsum(sizes)][ends].tolist()
         data = ids.astype("<u4").tobytes()
         return [data[4 * a : 4 * b] for a, b in zip(last, last[1:])]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         if len(self.known) > CACHE_WORDS:
             self.known.clear()
-        split = [None if self.unusual.search(t) else t.split() for t in texts]
-        new = list(set().union(*filter(None, split)).difference(self.known))
-        fresh = dict(zip(new, self._encode_new(new), strict=True)) if new else {}
-        self.known.update((k, v) for k, v in fresh.items() if len(k) < 64)
-        known, rest = self.known, {k: v for k, v in fresh.items() if len(k) >= 64}
-        return [
-            self._whole(t) if words is None else b"".join([known[w] if w in known else rest[w] for w in words])
-            for t, words in zip(texts, split, strict=True)
-        ]
+        split = [None if any([u in t for u in self.unusual]) else t.split() for t in texts]
+        known = self.known
+        new = list(set().union(*filter(None, split)).difference(known))
+        if new:
+            known.update(zip(new, self._encode_new(new), strict=True))
+        found = [self._whole(t) if words is None else b"".join(map(known.__getitem__, words)) for t, words in zip(texts, split, strict=True)]
+        for word in [w for w in new if len(w) >= 64]:  # long words seldom come again
+            del known[word]
+        return found
 
 
 def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
