@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -29,14 +28,20 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
         return f.read()
 
 
-@lru_cache(maxsize=1)
+_kept: dict = {}
+
+
 def kept_by_worker(make, *about):
     """``make(*about)``, kept for later tasks of the same Python worker.
 
     Workers outlive the stages of a job. Each keeps only the value that it was asked for last, so that the word caches
-    of different operators do not add up in its memory.
+    of different operators do not add up in its memory. The last value goes before the next one is made.
     """
-    return make(*about)
+    key = (make, *about)
+    if key not in _kept:
+        _kept.clear()
+        _kept[key] = make(*about)
+    return _kept[key]
 
 
 def held_out(doc_id: Column) -> Column:

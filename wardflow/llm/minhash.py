@@ -26,7 +26,7 @@ from .common import kept_by_worker, read_table, whole_text
 from ..operators.components import connected_components
 
 SHINGLE, BANDS, ROWS = 5, 20, 4
-CACHE_WORDS = 1_000_000
+CACHE_WORDS = 300_000
 
 
 def mix(x: np.ndarray) -> np.ndarray:

@@ -29,6 +29,8 @@ from .common import kept_by_worker, number_rows, read_table, tokenizer_file, who
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 #: Entries of a worker's word cache; it starts anew beyond that, which bounds its memory.
 CACHE_WORDS = 700_000
+#: Characters that are encoded at once; the arrays of their new words take many times as much memory.
+SLICE = 1_000_000
 
 
 class WordEncoder:
@@ -91,7 +93,7 @@ def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = 2048, end_id:
         encoder = kept_by_worker(WordEncoder, shared.value)
         for batch in batches:
             doc_ids, texts = batch.column(0).to_pylist(), batch.column(1).to_pylist()
-            for a, b in slices(texts):
+            for a, b in slices(texts, SLICE):
                 rows = [
                     (doc, i // capacity, i, len(part) // 4, part)
                     for doc, ids in zip(doc_ids[a:b], encoder.encode(texts[a:b]), strict=True)
