@@ -1,7 +1,9 @@
 """Plan checks: one fact scan for the whole encounter table, pushed filters, no Python UDFs."""
 
+import re
 import tempfile
 
+from wardflow.operators.cohort import flag_cohort, known_cases
 from wardflow.plans import study, tables
 from wardflow.plans.catalog import Catalog
 from wardflow.plans.study import criteria, study_cohort_for
@@ -45,3 +47,12 @@ def test_cohort_reads_facts_twice_and_child_tables_once(spark, sf0001):
     assert fact_scans(study.attrition_funnel(spark, sf0001)) == 2
     for job in (study.emergency_diagnoses, study.billing_diagnoses, study.department_stays, study.billing_procedures, study.billing_cases):
         assert fact_scans(job(spark, sf0001)) == 1, job.__name__
+
+
+def test_visits_and_patients_are_shuffled_even_if_their_files_are_small(spark, sf0001):
+    """Only keys from the consent list may be broadcast: all cases of a warehouse would fill the driver."""
+    wh = read_warehouse(spark, sf0001)
+    assert "BroadcastExchange" not in plan_text(known_cases(wh))
+    broadcast = re.findall(r"BroadcastExchange\nInput \[\d+\]: \[(.*?)\]", plan_text(flag_cohort(wh, criteria(wh))))
+    names = {re.sub(r"#\d+L?", "", columns) for columns in broadcast}
+    assert {"ide"} <= names <= {"ide", "encounter_num, listed_case", "patient_num, listed_patient"}

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .pivot import Attribute, unwrap, winner
+from .skew import shuffled
 
 #: Parts that the days of one encounter are dealt to. Most encounters last a day or two and stay whole.
 SPREAD = 32
@@ -35,7 +36,7 @@ def facts_of_cohort(facts: DataFrame, cohort: DataFrame, selector: Column, sprea
     """
     part = F.coalesce(F.pmod(F.unix_date(F.to_date("start_date")), F.lit(spread)), F.lit(0)).alias("_part")
     keys = cohort_encounters(cohort).select("encounter_num", F.explode(F.sequence(F.lit(0), F.lit(spread - 1))).alias("_part"))
-    return facts.where(selector).select("*", part).join(keys.hint("merge"), ["encounter_num", "_part"], "left_semi").select(*facts.columns)
+    return facts.where(selector).select("*", part).join(shuffled(keys), ["encounter_num", "_part"], "left_semi").select(*facts.columns)
 
 
 def anchors_with_siblings(
@@ -59,6 +60,6 @@ def anchors_with_siblings(
     if instance_siblings:
         whole = Window.partitionBy(*instance)
         reduced = reduced.withColumns({a.name: F.max(a.name).over(whole) for a in instance_siblings})
-    rows = reduced.where("_anchors > 0").join(cohort.select("encounter_num"), "encounter_num")
+    rows = reduced.where("_anchors > 0").join(shuffled(cohort.select("encounter_num")), "encounter_num")
     rows = rows.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_anchors"))))
     return rows.select(*instance, *columns, *[unwrap(a) for a in (*siblings, *instance_siblings)])

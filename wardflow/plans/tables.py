@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from ..functions.scalars import age_band, code_suffix, generalize_postcode
 from ..operators.children import anchors_with_siblings, cohort_encounters, facts_of_cohort
 from ..operators.pivot import Attribute, any_of, pivot_facts
+from ..operators.skew import shuffled
 from .catalog import ANCHOR, BILLING, EMERGENCY, ENCOUNTER_BLOCKS, Catalog, encounter_attributes, fact_columns
 
 
@@ -60,7 +61,7 @@ def encounter_table(
     if attributes:
         selector = any_of([a.when for a in attributes])
         wide = pivot_facts(facts_of_cohort(facts, cohort, selector), ["encounter_num"], attributes, prefilter=False)
-        rows = rows.join(wide, "encounter_num", "left")
+        rows = rows.join(shuffled(wide), "encounter_num", "left")
     if "demographics" in chosen:
         rows = rows.withColumn("plz_kurz", generalize_postcode("plz"))
     columns = list(KEYS)
@@ -178,7 +179,7 @@ def billing_cases(cohort: DataFrame, facts: DataFrame, catalog: Catalog) -> Data
     wide = pivot_facts(facts_of_cohort(facts, cohort, selector), ["encounter_num"], attributes, prefilter=False)
     encounters = cohort_encounters(cohort)
     return (
-        encounters.join(wide, "encounter_num", "inner")
+        encounters.join(shuffled(wide), "encounter_num", "inner")
         .filter(F.col("aufnahmedatum").isNotNull())
         .select("encounter_num", *[a.name for a in attributes])
     )

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from ..operators import cohort as C
 from ..operators.children import facts_of_cohort
+from ..operators.skew import shuffled
 from ..session import scratch_path
 from ..sources import files
 from ..sources.warehouse import Warehouse
@@ -61,7 +62,7 @@ def apply_withdrawals(spark: SparkSession, wh: Warehouse, criteria: C.CohortCrit
     withdrawn = by_case.union(cases.join(listed_patients, "patient_num", "left_semi").select(*cases.columns)).select("encounter_num").distinct()
     noted = scratch_path(spark, "withdrawn")
     withdrawn.write.parquet(noted)
-    withdrawn = spark.read.parquet(noted)
+    withdrawn = shuffled(spark.read.parquet(noted))
     before = {name: about["rows"][name] for name in EXTRACT_TABLES}
     after = before
     if not withdrawn.isEmpty():
@@ -110,7 +111,7 @@ def update_study_extract(spark: SparkSession, wh: Warehouse, criteria: C.CohortC
 
     late = extract.facts_up_to(wh.facts, cutoff).where(F.col("import_date") > C.as_timestamp(since))
     window = C.visits_in_window(wh.visits, criteria.start, criteria.end).select("encounter_num")
-    touched = stage(late.select("encounter_num").distinct().join(window, "encounter_num", "left_semi"), "touched")
+    touched = shuffled(stage(late.select("encounter_num").distinct().join(shuffled(window), "encounter_num", "left_semi"), "touched"))
     facts = stage(facts_of_cohort(extract.facts_up_to(wh.facts, cutoff), touched, F.lit(True)), "facts")
     earlier = C.flag_cohort(wh.with_facts(extract.facts_up_to(facts, since)), criteria)
     flagged = stage(C.flag_cohort(wh.with_facts(facts), criteria), "flagged")
