@@ -3,7 +3,9 @@
 import re
 import tempfile
 
+from wardflow.operators import skew
 from wardflow.operators.cohort import flag_cohort, known_cases
+from wardflow.operators.selectors import concept_tree_counts
 from wardflow.plans import study, tables
 from wardflow.plans.catalog import Catalog
 from wardflow.plans.study import criteria, study_cohort_for
@@ -56,3 +58,14 @@ def test_visits_and_patients_are_shuffled_even_if_their_files_are_small(spark, s
     broadcast = re.findall(r"BroadcastExchange\nInput \[\d+\]: \[(.*?)\]", plan_text(flag_cohort(wh, criteria(wh))))
     names = {re.sub(r"#\d+L?", "", columns) for columns in broadcast}
     assert {"ide"} <= names <= {"ide", "encounter_num, listed_case", "patient_num, listed_patient"}
+
+
+def dealt_to(df) -> set[int]:
+    """The numbers of tasks that the plan deals rows to by their number instead of their bytes."""
+    return {int(n) for n in re.findall(r"hashpartitioning\([^\n]*, (\d+)\), REPARTITION_BY_NUM", plan_text(df))}
+
+
+def test_tree_counts_deal_facts_to_as_many_tasks_as_their_number_needs(spark, sf0001, monkeypatch):
+    facts = read_warehouse(spark, sf0001).facts
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 100)
+    assert dealt_to(concept_tree_counts(facts)) == {facts.count() // 100 + 1}

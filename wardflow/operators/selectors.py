@@ -9,15 +9,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .skew import tasks_for
+
 
 def beginnings(code: str, ends_at: str | None = None) -> Column:
     """All non-empty beginnings of a code, itself included; with ``ends_at`` only those that stop just before one of
     these characters, and the code."""
     c = F.col(code)
-    places = F.sequence(F.lit(1), F.greatest(F.length(c), F.lit(1)))
-    if ends_at is not None:
-        places = F.filter(places, lambda i: (i == F.greatest(F.length(c), F.lit(1))) | F.substring(c, i + 1, F.lit(1)).isin(*ends_at))
-    return F.transform(places, lambda i: F.substring(c, F.lit(1), i))
+    if ends_at is None:
+        return F.transform(F.sequence(F.lit(1), F.greatest(F.length(c), F.lit(1))), lambda i: F.substring(c, F.lit(1), i))
+    end = F.lit(ends_at[0])
+    alike = F.translate(c, ends_at, ends_at[0] * len(ends_at))  # as long as the code, with one kind of end
+    ends = F.length(c) - F.length(F.replace(alike, end, F.lit("")))
+    found = F.transform(F.sequence(F.lit(1), ends + 1), lambda n: F.substring(c, F.lit(1), F.length(F.call_function("substring_index", alike, end, n))))
+    return F.filter(found, lambda beginning: (beginning != "") | (c == ""))
 
 
 def codes_selected(codes: DataFrame, selectors: DataFrame) -> DataFrame:
@@ -47,10 +52,15 @@ def code_set_usage(facts: DataFrame, selectors: DataFrame) -> DataFrame:
 def concept_tree_counts(facts: DataFrame) -> DataFrame:
     """Codes, facts, encounters and patients under every ``node`` of the code hierarchy: each code and its beginnings
     before a ``:`` or ``.``. A patient or encounter with several codes under a node counts once there."""
-    reduced = facts.groupBy("concept_cd", "encounter_num", "patient_num").agg(F.count("*").alias("n"))
-    nodes = reduced.withColumn("node", F.explode(beginnings("concept_cd", ":.")))
-    # Cases first lose their codes, so the counts at the top of the tree compare far fewer rows.
-    cases = nodes.groupBy("node", "encounter_num", "patient_num").agg(F.sum("n").alias("n"))
-    counts = cases.groupBy("node").agg(F.sum("n").alias("n_facts"), F.count_distinct("encounter_num").alias("n_encounters"), F.count_distinct("patient_num").alias("n_patients"))
-    codes = facts.select("concept_cd").distinct().select(F.explode(beginnings("concept_cd", ":.")).alias("node")).groupBy("node").agg(F.count("*").alias("n_codes"))
+    nodes = F.explode(beginnings("concept_cd", ":.")).alias("node")
+    tasks = tasks_for(facts)
+
+    def under_nodes(key: str, distinct: str) -> DataFrame:
+        # A key meets in one task only once it has a row per code, as one monitoring feed may hold a tenth of the facts.
+        by_code = facts.repartition(tasks, key, "concept_cd").groupBy(key, "concept_cd").agg(F.count("*").alias("n"))
+        by_node = by_code.repartition(tasks, key).select(key, "n", nodes).groupBy(key, "node").agg(F.sum("n").alias("n"))
+        return by_node.groupBy("node").agg(F.sum("n").alias("n_facts"), F.count(key).alias(distinct))
+
+    codes = facts.select("concept_cd").distinct().select(nodes).groupBy("node").agg(F.count("*").alias("n_codes"))
+    counts = under_nodes("encounter_num", "n_encounters").join(under_nodes("patient_num", "n_patients").drop("n_facts"), "node")
     return codes.join(counts, "node").select("node", "n_codes", "n_facts", "n_encounters", "n_patients")
