@@ -6,7 +6,7 @@ import tempfile
 from wardflow.operators import skew
 from wardflow.operators.cohort import flag_cohort, known_cases
 from wardflow.operators.selectors import concept_tree_counts
-from wardflow.plans import study, tables
+from wardflow.plans import quality, study, tables
 from wardflow.plans.catalog import Catalog
 from wardflow.plans.study import criteria, study_cohort_for
 from wardflow.sources.warehouse import read_warehouse, registry_of
@@ -69,3 +69,12 @@ def test_tree_counts_deal_facts_to_as_many_tasks_as_their_number_needs(spark, sf
     facts = read_warehouse(spark, sf0001).facts
     monkeypatch.setattr(skew, "ROWS_PER_TASK", 100)
     assert dealt_to(concept_tree_counts(facts)) == {facts.count() // 100 + 1}
+
+
+def test_checked_facts_are_dealt_by_their_number_and_not_sorted_for_lookups(spark, sf0001, monkeypatch):
+    wh = read_warehouse(spark, sf0001)
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 100)
+    checked = quality.checked_facts(wh)
+    assert dealt_to(checked) == {wh.facts.count() // 100 + 1}
+    sorts = [s for s in plan_text(checked).split("\n\n") if re.match(r"\(\d+\) Sort\b", s)]
+    assert not any("tval_char" in s for s in sorts)
