@@ -6,7 +6,7 @@ import tempfile
 from wardflow.operators import skew
 from wardflow.operators.cohort import flag_cohort, known_cases
 from wardflow.operators.selectors import concept_tree_counts
-from wardflow.plans import quality, study, tables
+from wardflow.plans import extract, quality, study, tables
 from wardflow.plans.catalog import Catalog
 from wardflow.plans.study import criteria, study_cohort_for
 from wardflow.sources.warehouse import read_warehouse, registry_of
@@ -60,6 +60,15 @@ def test_visits_and_patients_are_shuffled_even_if_their_files_are_small(spark, s
     assert {"ide"} <= names <= {"ide", "encounter_num, listed_case", "patient_num, listed_patient"}
 
 
+def test_study_tables_broadcast_no_cases(spark, sf0001):
+    """Four tables of a window are written at once, so broadcasts of all its cases would add up in the driver."""
+    wh = read_warehouse(spark, sf0001)
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/flagged"
+    flag_cohort(wh, criteria(wh)).write.parquet(path)
+    for name, table in extract.build_tables(spark.read.parquet(path), wh.facts, Catalog(registry_of(wh)), None).items():
+        assert "BroadcastExchange" not in plan_text(table), name
+
+
 def dealt_to(df) -> set[int]:
     """The numbers of tasks that the plan deals rows to by their number instead of their bytes."""
     return {int(n) for n in re.findall(r"hashpartitioning\([^\n]*, (\d+)\), REPARTITION_BY_NUM", plan_text(df))}
