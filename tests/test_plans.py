@@ -6,7 +6,7 @@ import tempfile
 from wardflow.operators import skew
 from wardflow.operators.cohort import flag_cohort, known_cases
 from wardflow.operators.selectors import concept_tree_counts
-from wardflow.plans import extract, quality, study, tables
+from wardflow.plans import extract, quality, study, tables, updates
 from wardflow.plans.catalog import Catalog
 from wardflow.plans.study import criteria, study_cohort_for
 from wardflow.sources.warehouse import read_warehouse, registry_of
@@ -69,6 +69,18 @@ def test_study_tables_broadcast_no_cases(spark, sf0001):
         assert "BroadcastExchange" not in plan_text(table), name
 
 
+def test_updates_broadcast_nothing_but_ids_of_the_consent_list(spark, sf0001, monkeypatch):
+    """These ids, and the cases and patients that they stand for, are few; cases with late facts may be many."""
+    wh, target, plans = read_warehouse(spark, sf0001), tempfile.mkdtemp(prefix="run-", dir="/tmp"), []
+    crit, stage = criteria(wh), extract._stage
+    extract.refresh_study_extract(spark, wh, crit, target, "2023-07-01", ["vitals"])
+    monkeypatch.setattr(extract, "_stage", lambda spark, df, path: plans.append(plan_text(df)) or stage(spark, df, path))
+    updates.update_study_extract(spark, wh, crit, target, "2024-02-01")
+    broadcast = re.findall(r"BroadcastExchange\nInput \[\d+\]: \[(.*?)\]", "\n".join(plans))
+    names = {re.sub(r"#\d+L?", "", columns) for columns in broadcast}
+    assert {"ide"} <= names <= {"ide", "encounter_num, listed_case", "patient_num, listed_patient"}
+
+
 def dealt_to(df) -> set[int]:
     """The numbers of tasks that the plan deals rows to by their number instead of their bytes."""
     return {int(n) for n in re.findall(r"hashpartitioning\([^\n]*, (\d+)\), REPARTITION_BY_NUM", plan_text(df))}
